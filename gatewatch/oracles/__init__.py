@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used as tests."""
+
+ORACLES: dict[str, str] = {}

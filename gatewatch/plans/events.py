@@ -32,18 +32,21 @@ EVENT_COLUMNS = (
     "device", "is_sensitive", "is_login", "allowlisted",
 )
 
+# The stored table also keeps the bus append time, for lateness audits.
+STORED_COLUMNS = EVENT_COLUMNS + ("kafka_ts",)
+
 EVENT_TABLE_SCHEMA = (
     "kafka_topic string, kafka_partition int, kafka_offset bigint, event_time timestamp_ntz, "
     "server_ip string, ip string, http_method string, user_agent string, api string, "
     "params map<string,string>, status string, latency double, raw string, uid string, udid string, "
     "client_type string, device string, is_sensitive boolean, is_login boolean, allowlisted boolean, "
-    "topic string, event_day date"
+    "kafka_ts timestamp, topic string, event_day date"
 )
 
 
 def parsed_events(records: DataFrame) -> DataFrame:
     """Accepted events, one per bus position, with identities and devices."""
-    accepted = accepted_events(records).select(*POSITION, "topic", *EVENT_FIELDS, "raw")
+    accepted = accepted_events(records).select(*POSITION, "kafka_ts", "topic", *EVENT_FIELDS, "raw")
     return enrich_identities(dedupe_positions(accepted))
 
 
@@ -52,7 +55,7 @@ def enrich_events(records: DataFrame, catalog: DataFrame, allowlist: DataFrame)
     events = parsed_events(records)
     tagged = tag_apis(events, catalog)
     flagged = flag_allowlisted(tagged, allowlist)
-    return flagged.select(*EVENT_COLUMNS)
+    return flagged.select(*STORED_COLUMNS)
 
 
 def write_event_table(events: DataFrame, path: str) -> None:
@@ -77,7 +80,7 @@ def write_quarantine(records: DataFrame, path: str) -> None:
 
 
 def read_event_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
+    return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(path).select(*STORED_COLUMNS)
 
 
 def _fingerprint(base_dir: str) -> str:
