@@ -23,25 +23,50 @@ def _empty_map() -> Column:
 
 
 def _url_text(c: Column) -> Column:
-    """Decode one key or value; a stray ``%`` stays literal."""
+    """Decode one key or value; a stray ``%`` stays literal.
+
+    Text without ``%`` or ``+`` decodes to itself, so only escaped text
+    pays for the regular expression and the decoder.
+    """
+    needs_decoding = c.contains("%") | c.contains("+")
     escaped = F.regexp_replace(c, r"%(?![0-9A-Fa-f]{2})", "%25")
-    return F.try_url_decode(escaped)
+    return F.when(needs_decoding, F.try_url_decode(escaped)).otherwise(c)
 
 
 def _split_pair(p: Column) -> Column:
-    has_eq = F.instr(p, "=") > 0
-    key = F.when(has_eq, F.substring_index(p, "=", 1)).otherwise(p)
-    value = F.when(has_eq, F.substring(p, F.instr(p, "=") + 1, F.length(p)))
+    eq = F.instr(p, "=")
+    key = F.when(eq > 0, F.substring(p, 1, eq - 1)).otherwise(p)
+    value = F.when(eq > 0, F.substring(p, eq + 1, F.length(p)))
     return F.struct(key.alias("k"), value.alias("v"))
 
 
+def _decoded_pair(raw_pair: Column) -> Column:
+    """Decode a (k, v) pair and flag text that was not valid UTF-8."""
+    k, v = raw_pair["k"], raw_pair["v"]
+    dk, dv = _url_text(k), _url_text(v)
+    bad = (
+        dk.isNull()
+        | (v.isNotNull() & dv.isNull())
+        | F.coalesce(_has_bad_utf8(k, dk), F.lit(False))
+        | F.coalesce(_has_bad_utf8(v, dv), F.lit(False))
+    )
+    return F.struct(dk.alias("k"), dv.alias("v"), bad.alias("bad"))
+
+
 def _last_wins(entries: Column) -> Column:
-    """Keep the last entry for each key, then build the map."""
-    kept = F.filter(
+    """Map from (k, v[, ...]) entries, keeping the last value of a repeated key.
+
+    The quadratic de-duplication runs only for the rare strings that repeat
+    a key.
+    """
+    keys = F.transform(entries, lambda e: e["k"])
+    deduped = F.filter(
         entries,
         lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))), lambda x: x["k"] == e["k"]),
     )
-    return F.map_from_entries(kept)
+    unique = F.size(F.array_distinct(keys)) == F.size(keys)
+    kept = F.when(unique, entries).otherwise(deduped)
+    return F.map_from_arrays(F.transform(kept, lambda e: e["k"]), F.transform(kept, lambda e: e["v"]))
 
 
 def _has_bad_utf8(raw: Column, decoded: Column) -> Column:
@@ -54,30 +79,29 @@ def _has_bad_utf8(raw: Column, decoded: Column) -> Column:
     return decoded.contains(_REPLACEMENT_CHAR) & ~raw.contains(_REPLACEMENT_CHAR) & ~raw.rlike(_ENCODED_REPLACEMENT)
 
 
-def decoded_entries(raw: Column) -> Column:
-    """Decoded (k, v) pairs of a query string, in order, duplicates kept.
+def query_entries(raw: Column) -> Column:
+    """Decoded (k, v, bad) pieces of a query string, in order, duplicates kept.
 
-    Null when any escape fails to decode to valid UTF-8.
+    ``bad`` marks a piece whose escapes are not valid UTF-8. Compute this
+    once per row and build maps from the resulting column with
+    :func:`query_map` or :func:`media_map`.
     """
     parts = F.filter(F.split(F.coalesce(raw, F.lit("")), "[&;]", -1), lambda p: p != "")
-    pairs = F.transform(parts, _split_pair)
-    decoded = F.transform(pairs, lambda e: F.struct(_url_text(e["k"]).alias("k"), _url_text(e["v"]).alias("v")))
-    bad = F.exists(
-        F.arrays_zip(pairs.alias("raw"), decoded.alias("dec")),
-        lambda z: F.coalesce(
-            _has_bad_utf8(z["raw"]["k"], z["dec"]["k"])
-            | F.coalesce(_has_bad_utf8(z["raw"]["v"], z["dec"]["v"]), F.lit(False))
-            | z["dec"]["k"].isNull(),
-            F.lit(True),
-        ),
-    )
-    return F.when(~bad, decoded)
+    return F.transform(parts, lambda p: _decoded_pair(_split_pair(p)))
+
+
+def _any_bad(entries: Column) -> Column:
+    return F.exists(entries, lambda e: e["bad"])
+
+
+def query_map(entries: Column) -> Column:
+    """The query map from :func:`query_entries`; empty when any piece is bad."""
+    return F.when(_any_bad(entries), _empty_map()).otherwise(_last_wins(entries))
 
 
 def decode_query(raw: Column) -> Column:
     """Query string to ``map<string,string>`` (gateway and login requests)."""
-    entries = decoded_entries(raw)
-    return F.coalesce(_last_wins(entries), _empty_map())
+    return query_map(query_entries(raw))
 
 
 def _json_member_text(v: Column) -> Column:
@@ -90,21 +114,27 @@ def _json_member_text(v: Column) -> Column:
     )
 
 
-def decode_media_query(raw: Column) -> Column:
-    """Media parameters: a JSON object in the first ``parameters`` key replaces the map.
+def media_map(entries: Column) -> Column:
+    """Media parameters from :func:`query_entries`.
 
-    When no piece has the key ``parameters`` the decoded query map is used.
-    When the first such value is not a JSON object the map is empty.
+    A JSON object in the first ``parameters`` piece replaces the whole map;
+    any other value there gives an empty map. Without such a piece the
+    query map is used.
     """
-    entries = decoded_entries(raw)
-    params_pieces = F.filter(entries, lambda e: e["k"] == "parameters")
-    has_json_key = F.size(params_pieces) > 0
-    text = F.try_element_at(params_pieces, F.lit(1))["v"]
+    json_pieces = F.filter(entries, lambda e: e["k"] == "parameters")
+    text = F.try_element_at(json_pieces, F.lit(1))["v"]
     parsed = F.try_parse_json(text)
     is_object = parsed.isNotNull() & text.rlike(r"^\s*\{")
     members = F.try_variant_get(parsed, "$", "map<string,variant>")
     as_text = F.transform_values(members, lambda k, v: _json_member_text(v))
     replaced = F.when(is_object, F.coalesce(as_text, _empty_map())).otherwise(_empty_map())
-    return F.when(entries.isNull(), _empty_map()).when(has_json_key, replaced).otherwise(
-        F.coalesce(_last_wins(entries), _empty_map())
+    return (
+        F.when(_any_bad(entries), _empty_map())
+        .when(F.size(json_pieces) > 0, replaced)
+        .otherwise(_last_wins(entries))
     )
+
+
+def decode_media_query(raw: Column) -> Column:
+    """Media parameters from a raw query string; see :func:`media_map`."""
+    return media_map(query_entries(raw))

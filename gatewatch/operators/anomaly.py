@@ -21,8 +21,11 @@ from __future__ import annotations
 import math
 from itertools import combinations_with_replacement
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,6 +33,10 @@ from pyspark.sql.window import Window
 from gatewatch.config import MODEL_FEATURES, ScreenPolicy
 from gatewatch.sources.features import label_time
 
+# Functions of this module run inside pandas UDFs; shipping them by value
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURES = MODEL_FEATURES
 PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
 STORED_KEYS = ("window_label", "ip", "written_ms")

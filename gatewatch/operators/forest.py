@@ -24,14 +24,21 @@ from __future__ import annotations
 
 import math
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gatewatch.config import MODEL_FEATURES, ScreenPolicy
 
+# Functions of this module run inside pandas UDFs; shipping them by value
+# means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NODE_SCHEMA = (
     "window_label timestamp_ntz, tree int, node int, feature int, threshold double, "
     "left_child int, right_child int, size long, depth int, psi long"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gatewatch import config
 from gatewatch.functions.columns import agent_tokens, epoch_seconds_local, parse_local_time, strip_ws
-from gatewatch.functions.params import decode_media_query, decode_query
+from gatewatch.functions.params import media_map, query_entries, query_map
 from gatewatch.sources.logs import POSITION
 
 # Rejection reasons, in the order the checks are applied.
@@ -149,10 +149,11 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def with_params(events: DataFrame) -> DataFrame:
     """Decode ``params_raw`` into ``params`` by each event's log family."""
-    decoded = F.when(F.col("topic") == config.MEDIA, decode_media_query(F.col("params_raw"))).otherwise(
-        decode_query(F.col("params_raw"))
+    entries = _compute_once(events, _entries=query_entries(F.col("params_raw")))
+    decoded = F.when(F.col("topic") == config.MEDIA, media_map(F.col("_entries"))).otherwise(
+        query_map(F.col("_entries"))
     )
-    return _compute_once(events, params=decoded)
+    return _compute_once(entries, params=decoded).drop("_entries")
 
 
 def _param(name: str) -> Column:

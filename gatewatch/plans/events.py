@@ -106,15 +106,19 @@ class EventStore:
     _written: dict[tuple[int, str], str] = {}
 
     @classmethod
-    def events(cls, tables: Tables) -> DataFrame:
+    def events(cls, tables: Tables, path: str | None = None) -> DataFrame:
+        """The event table of ``tables``, written on first use.
+
+        With ``path`` the table is (re)written there and remembered, so a
+        batch ingest job and the queries after it share one table.
+        """
         spark = tables.spark
         key = (id(spark.sparkContext._jsc), _fingerprint(tables.base_dir))
-        path = cls._written.get(key)
-        if path is None:
-            path = scratch_path(spark, f"events-{key[1]}")
-            write_event_table(enrich_events(tables.log_records, tables.api_catalog, tables.allowlist), path)
-            cls._written[key] = path
-        return read_event_table(spark, path)
+        if path is not None or key not in cls._written:
+            target = path or scratch_path(spark, f"events-{key[1]}")
+            write_event_table(enrich_events(tables.log_records, tables.api_catalog, tables.allowlist), target)
+            cls._written[key] = target
+        return read_event_table(spark, cls._written[key])
 
 
 def topic_events(events: DataFrame, topic: str) -> DataFrame:

@@ -12,14 +12,7 @@ from gatewatch import config
 from gatewatch.operators import audits as A
 from gatewatch.operators import ingest as I
 from gatewatch.operators.enrich import allowlisted_ips
-from gatewatch.plans.events import (
-    EVENT_COLUMNS,
-    EventStore,
-    enrich_events,
-    read_event_table,
-    write_event_table,
-    write_quarantine,
-)
+from gatewatch.plans.events import EVENT_COLUMNS, EventStore, write_quarantine
 from gatewatch.session import scratch_path
 from gatewatch.sources import logs
 from gatewatch.sources.logs import POSITION
@@ -124,7 +117,6 @@ def event_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """
     tables = Tables(spark, tables_dir)
     out = out_dir or scratch_path(spark, "event-table")
-    events_path = f"{out}/events"
-    write_event_table(enrich_events(tables.log_records, tables.api_catalog, tables.allowlist), events_path)
+    events = EventStore.events(tables, f"{out}/events")
     write_quarantine(tables.log_records, f"{out}/rejected")
-    return read_event_table(spark, events_path).select(*EVENT_COLUMNS)
+    return events.select(*EVENT_COLUMNS)
