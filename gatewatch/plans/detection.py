@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gatewatch import config
 from gatewatch.operators import profiles as P
-from gatewatch.operators.rules import apply_rules, matched_profiles, select_rules, union_all
+from gatewatch.operators.rules import apply_rules, matched_profiles, select_rules
 from gatewatch.plans.events import EventStore, topic_events
 from gatewatch.sources.tables import Tables
 
@@ -107,27 +107,27 @@ def repeat_offenders(spark: SparkSession, tables_dir: str, min_windows: int = 3)
     )
 
 
-def all_hit_profiles(spark: SparkSession, tables_dir: str, window_lengths: tuple[int, ...] = (
-        config.FAST_WINDOW_SECONDS, config.SLOW_WINDOW_SECONDS), alerts: bool = True) -> list[tuple[str, str, int, DataFrame]]:
-    """Matched profiles of every topic, action and window length the jobs run."""
+def profiles_of(events: DataFrame, pool: DataFrame, topic: str, seconds: int) -> DataFrame:
+    """Profiles of one log family at one window length, from an event table."""
+    ev = topic_events(events, topic)
+    if topic == config.GATEWAY:
+        return P.gateway_profile(ev, pool, seconds)
+    if topic == config.LOGIN:
+        return P.login_profile(ev, seconds)
+    return P.media_profile(ev, seconds)
+
+
+def matched_hits(events: DataFrame, pool: DataFrame, rules: DataFrame,
+                 window_lengths: tuple[int, ...], alerts: bool = True) -> list[tuple[str, str, int, DataFrame]]:
+    """(topic, action, window length, matched profiles) for every rule set the jobs run."""
     out = []
     for seconds in window_lengths:
-        for topic in config.TOPICS:
-            out.append((topic, "block", seconds, hit_profiles(spark, tables_dir, topic, "block", seconds)))
+        plans = [(topic, "block") for topic in config.TOPICS]
         if alerts and seconds == config.SLOW_WINDOW_SECONDS:
-            out.append((config.GATEWAY, "alert", seconds, hit_profiles(spark, tables_dir, config.GATEWAY, "alert", seconds)))
+            plans.append((config.GATEWAY, "alert"))
+        for topic, action in plans:
+            chosen = select_rules(rules, topic, action, seconds)
+            if not chosen:
+                continue
+            out.append((topic, action, seconds, matched_profiles(profiles_of(events, pool, topic, seconds), chosen)))
     return out
-
-
-__all__ = [
-    "allowlist_audit",
-    "all_hit_profiles",
-    "gateway_alerts",
-    "gateway_blocks",
-    "gateway_blocks_fast",
-    "hits",
-    "login_blocks",
-    "media_blocks",
-    "repeat_offenders",
-    "union_all",
-]
