@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +19,9 @@ from gatewatch.operators.enrich import flag_allowlisted, tag_apis
 from gatewatch.operators.ingest import (
     EVENT_FIELDS,
     accepted_events,
+    classify_records,
     dedupe_positions,
     enrich_identities,
-    rejected_records,
 )
 from gatewatch.session import scratch_path
 from gatewatch.sources.logs import POSITION
@@ -44,6 +45,18 @@ EVENT_TABLE_SCHEMA = (
 )
 
 
+def events_from_classified(classified: DataFrame, catalog: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """Accepted records of :func:`classify_records` as enriched events, one per bus position."""
+    accepted = classified.where(F.col("reason").isNull()).select(*POSITION, "kafka_ts", "topic", *EVENT_FIELDS, "raw")
+    events = enrich_identities(dedupe_positions(accepted))
+    return flag_allowlisted(tag_apis(events, catalog), allowlist).select(*STORED_COLUMNS)
+
+
+def rejected_from_classified(classified: DataFrame) -> DataFrame:
+    """Rejected records of :func:`classify_records`, one per bus position."""
+    return dedupe_positions(classified.where(F.col("reason").isNotNull()).select(*POSITION, "value", "reason"))
+
+
 def parsed_events(records: DataFrame) -> DataFrame:
     """Accepted events, one per bus position, with identities and devices."""
     accepted = accepted_events(records).select(*POSITION, "kafka_ts", "topic", *EVENT_FIELDS, "raw")
@@ -52,10 +65,22 @@ def parsed_events(records: DataFrame) -> DataFrame:
 
 def enrich_events(records: DataFrame, catalog: DataFrame, allowlist: DataFrame) -> DataFrame:
     """The full event table: parsed fields, identities, API tags and allowlist flags."""
-    events = parsed_events(records)
-    tagged = tag_apis(events, catalog)
-    flagged = flag_allowlisted(tagged, allowlist)
-    return flagged.select(*STORED_COLUMNS)
+    return events_from_classified(classify_records(records), catalog, allowlist)
+
+
+def ingest(records: DataFrame, catalog: DataFrame, allowlist: DataFrame, path: str) -> None:
+    """Write ``<path>/events`` and ``<path>/rejected`` from one decoding pass.
+
+    The decoded records feed both writes, so they are persisted for the two
+    jobs and released afterwards; lost blocks are recomputed from the source.
+    """
+    classified = classify_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_event_table(events_from_classified(classified, catalog, allowlist), f"{path}/events")
+        (rejected_from_classified(classified).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("reason").parquet(f"{path}/rejected"))
+    finally:
+        classified.unpersist()
 
 
 def write_event_table(events: DataFrame, path: str) -> None:
@@ -72,11 +97,12 @@ def write_event_table(events: DataFrame, path: str) -> None:
     )
 
 
-def write_quarantine(records: DataFrame, path: str) -> None:
+REJECTED_SCHEMA = "kafka_topic string, kafka_partition int, kafka_offset bigint, value string, reason string"
+
+
+def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Write rejected records with their reason, partitioned by reason."""
-    rejected_records(records).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "reason"
-    ).parquet(path)
+    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("reason").parquet(path)
 
 
 def read_event_table(spark: SparkSession, path: str) -> DataFrame:
@@ -106,19 +132,31 @@ class EventStore:
     _written: dict[tuple[int, str], str] = {}
 
     @classmethod
-    def events(cls, tables: Tables, path: str | None = None) -> DataFrame:
-        """The event table of ``tables``, written on first use.
+    def location(cls, tables: Tables, path: str | None = None) -> str:
+        """Folder holding ``events`` and ``rejected`` of ``tables``, ingesting on first use.
 
-        With ``path`` the table is (re)written there and remembered, so a
-        batch ingest job and the queries after it share one table.
+        With ``path`` the tables are (re)written there and remembered, so a
+        batch ingest job and the queries after it share one ingest.
         """
         spark = tables.spark
         key = (id(spark.sparkContext._jsc), _fingerprint(tables.base_dir))
         if path is not None or key not in cls._written:
-            target = path or scratch_path(spark, f"events-{key[1]}")
-            write_event_table(enrich_events(tables.log_records, tables.api_catalog, tables.allowlist), target)
+            target = path or scratch_path(spark, f"ingest-{key[1]}")
+            ingest(tables.log_records, tables.api_catalog, tables.allowlist, target)
             cls._written[key] = target
-        return read_event_table(spark, cls._written[key])
+        return cls._written[key]
+
+    @classmethod
+    def events(cls, tables: Tables, path: str | None = None) -> DataFrame:
+        """The enriched event table of ``tables``."""
+        return read_event_table(tables.spark, f"{cls.location(tables, path)}/events")
+
+    @classmethod
+    def rejected(cls, tables: Tables) -> DataFrame:
+        """The quarantine table of ``tables``."""
+        return tables.spark.read.schema(REJECTED_SCHEMA).parquet(f"{cls.location(tables)}/rejected").select(
+            *POSITION, "value", "reason"
+        )
 
 
 def topic_events(events: DataFrame, topic: str) -> DataFrame:

@@ -12,7 +12,7 @@ from gatewatch import config
 from gatewatch.operators import audits as A
 from gatewatch.operators import ingest as I
 from gatewatch.operators.enrich import allowlisted_ips
-from gatewatch.plans.events import EVENT_COLUMNS, EventStore, write_quarantine
+from gatewatch.plans.events import EVENT_COLUMNS, EventStore
 from gatewatch.session import scratch_path
 from gatewatch.sources import logs
 from gatewatch.sources.logs import POSITION
@@ -44,7 +44,7 @@ def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record position that yields no event, with the first check it fails."""
-    return I.rejected_records(_records(spark, tables_dir))
+    return EventStore.rejected(Tables(spark, tables_dir))
 
 
 def decode_params(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,9 +92,9 @@ def misrouted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined positions per bus topic and reason, with their share."""
-    records = _records(spark, tables_dir)
-    positions = records.select(*POSITION).distinct()
-    return A.reject_summary(I.rejected_records(records), positions)
+    tables = Tables(spark, tables_dir)
+    positions = tables.log_records.select(*POSITION).distinct()
+    return A.reject_summary(EventStore.rejected(tables), positions)
 
 
 def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,6 +117,4 @@ def event_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """
     tables = Tables(spark, tables_dir)
     out = out_dir or scratch_path(spark, "event-table")
-    events = EventStore.events(tables, f"{out}/events")
-    write_quarantine(tables.log_records, f"{out}/rejected")
-    return events.select(*EVENT_COLUMNS)
+    return EventStore.events(tables, out).select(*EVENT_COLUMNS)
