@@ -9,6 +9,7 @@ forest -> top picks -> union with threshold exceptions -> business filter
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,17 +35,19 @@ class Screen:
     keys: tuple[str, ...]
     policy: ScreenPolicy
 
-    @property
+    @cached_property
     def moments(self) -> DataFrame:
         return M.window_moments(self.rows, self.label)
 
-    @property
+    @cached_property
     def factors(self) -> DataFrame:
         return M.window_factors(self.moments, self.policy, self.label)
 
-    @property
+    @cached_property
     def distances(self) -> DataFrame:
-        return M.mahalanobis_distance(self.rows, self.moments, self.factors, self.label)
+        # Tiers, candidates and the forest all branch from the distances; a
+        # reliable checkpoint computes them (and the per-window factors) once.
+        return cut_lineage(M.mahalanobis_distance(self.rows, self.moments, self.factors, self.label))
 
     @property
     def tiers(self) -> DataFrame:
