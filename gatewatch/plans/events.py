@@ -47,7 +47,9 @@ EVENT_TABLE_SCHEMA = (
 
 def events_from_classified(classified: DataFrame, catalog: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Accepted records of :func:`classify_records` as enriched events, one per bus position."""
-    accepted = classified.where(F.col("reason").isNull()).select(*POSITION, "kafka_ts", "topic", *EVENT_FIELDS, "raw")
+    accepted = classified.where(F.col("reason").isNull()).select(
+        *POSITION, "kafka_ts", "topic", *EVENT_FIELDS, F.col("message").alias("raw")
+    )
     events = enrich_identities(dedupe_positions(accepted))
     return flag_allowlisted(tag_apis(events, catalog), allowlist).select(*STORED_COLUMNS)
 
@@ -74,7 +76,12 @@ def ingest(records: DataFrame, catalog: DataFrame, allowlist: DataFrame, path: s
     The decoded records feed both writes, so they are persisted for the two
     jobs and released afterwards; lost blocks are recomputed from the source.
     """
-    classified = classify_records(records).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = classify_records(records)
+    # Keep one copy of each message, and the raw envelope only where it is quarantined.
+    kept = [c for c in decoded.columns if c not in ("raw", "value")]
+    classified = decoded.select(
+        *kept, F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_event_table(events_from_classified(classified, catalog, allowlist), f"{path}/events")
         (rejected_from_classified(classified).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
