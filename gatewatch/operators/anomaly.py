@@ -69,14 +69,17 @@ def screen_rows(stored: DataFrame) -> DataFrame:
 def rebucket_features(screen: DataFrame, bucket_seconds: int = 900, label: str = "window_label") -> DataFrame:
     """Sum every feature per IP over coarser half-open buckets anchored at the earliest window.
 
-    The earliest window is a one-row aggregate joined back by a constant key.
+    The anchor is one aggregate value, read once and used as a literal; a
+    bucket is then a column expression, and the sums one ``groupBy``.
     """
     cols = ["requests", "qps", "sensitive_count", "unknown_udid_count", "sensitive_ratio", "uids_per_udid", "requests_per_api"]
-    anchor = screen.agg(F.min(label).alias("_m")).withColumn("_one", F.lit(1))
-    offset = F.unix_timestamp(F.col(label)) - F.unix_timestamp(F.col("_m"))
-    bucket = F.col("_m") + F.make_dt_interval(secs=F.floor(offset / bucket_seconds) * bucket_seconds)
-    with_bucket = screen.withColumn("_one", F.lit(1)).join(F.broadcast(anchor), "_one").withColumn("bucket_start", bucket)
-    return with_bucket.groupBy("bucket_start", "ip").agg(
+    anchor = screen.agg(F.min(F.unix_timestamp(F.col(label))).alias("m")).first().m
+    if anchor is None:
+        anchor = 0
+    offset = F.unix_timestamp(F.col(label)) - F.lit(anchor)
+    bucket = F.timestamp_add("SECOND", F.lit(anchor) + F.floor(offset / bucket_seconds) * bucket_seconds,
+                             F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return screen.withColumn("bucket_start", bucket).groupBy("bucket_start", "ip").agg(
         F.count("*").alias("rows"), *[F.sum(c).alias(c) for c in cols]
     )
 
