@@ -119,15 +119,22 @@ def profiles_of(events: DataFrame, pool: DataFrame, topic: str, seconds: int) ->
 
 def matched_hits(events: DataFrame, pool: DataFrame, rules: DataFrame,
                  window_lengths: tuple[int, ...], alerts: bool = True) -> list[tuple[str, str, int, DataFrame]]:
-    """(topic, action, window length, matched profiles) for every rule set the jobs run."""
+    """(topic, action, window length, matched profiles) for every rule set the jobs run.
+
+    Each (topic, window length) profile is planned once and shared by its
+    block and alert rule sets.
+    """
     out = []
     for seconds in window_lengths:
         plans = [(topic, "block") for topic in config.TOPICS]
         if alerts and seconds == config.SLOW_WINDOW_SECONDS:
             plans.append((config.GATEWAY, "alert"))
+        profiles: dict[str, DataFrame] = {}
         for topic, action in plans:
             chosen = select_rules(rules, topic, action, seconds)
             if not chosen:
                 continue
-            out.append((topic, action, seconds, matched_profiles(profiles_of(events, pool, topic, seconds), chosen)))
+            if topic not in profiles:
+                profiles[topic] = profiles_of(events, pool, topic, seconds)
+            out.append((topic, action, seconds, matched_profiles(profiles[topic], chosen)))
     return out
