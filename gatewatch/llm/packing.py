@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.llm.tables import written
+from gatewatch.llm.tables import with_fields, written
 
 CAPACITY = 2048
 GROUP_PIECES = 20_000
@@ -150,7 +150,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
 
         keyed = left.withColumn("pack_key", F.xxhash64(F.lit(turn), *columns))
         keyed = keyed.withColumn("pack_group", F.pmod("pack_key", F.lit(groups)))
-        schema = left.schema.add("sequence_id", "long").add("offset", "long").add("settled", "boolean")
+        schema = with_fields(left.schema, "sequence_id long, offset long, settled boolean")
         placed = written(keyed.groupBy("pack_group").applyInPandas(packer(capacity, turn, turn == rounds - 1), schema), f"packed-{turn}")
         done.append(placed.where("settled").drop("settled"))
         left = placed.where("not settled").select(columns)

@@ -12,6 +12,9 @@ from gatewatch.llm.exact import exact_duplicates
 from gatewatch.llm.mixing import mix_sources
 from gatewatch.llm.near import near_duplicates
 from gatewatch.llm.tables import corpus_table, written
+from gatewatch.llm.urls import judge_urls
+from gatewatch.llm.vectors import similar_vectors
+from gatewatch.llm.warc import archived
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +50,22 @@ def default_tokenizer() -> str:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, and which document of it stays."""
     return near_duplicates(corpus_table(spark, tables_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between embeddings of equal label with a cosine of 0.93 or more, and the groups that they form."""
+    return similar_vectors(corpus_table(spark, tables_dir, "embeddings"))
+
+
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which crawled pages the crawl's rules for hosts and paths let in."""
+    return judge_urls(corpus_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the web archive holds of each page, read back from the packages written for it."""
+    records = archived(corpus_table(spark, tables_dir, "pages"))
+    return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gatewatch.session import scratch_path
 
@@ -20,3 +21,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_fields(schema: StructType, more: str) -> StructType:
+    """The schema with further fields, given as DDL."""
+    return StructType([*schema.fields, *StructType.fromDDL(more).fields])
