@@ -9,7 +9,7 @@ document needs are never looked at, so a signature costs about as much as readin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -123,13 +123,13 @@ def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray,
     return signatures
 
 
-def in_batches(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
-    """Encoded texts in runs of a few megabytes, each with the place of its first text."""
+def in_batches(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]]:
+    """Encoded texts in runs of a few megabytes and an even number, each with the place of its first text."""
     run, size, start = [], 0, 0
     for i, text in enumerate(texts):
         run.append((text or "").encode())
         size += len(run[-1])
-        if size >= BATCH_BYTES:
+        if size >= BATCH_BYTES and len(run) % 2 == 0:
             yield start, run
             run, size, start = [], 0, i + 1
     if run:
@@ -155,20 +155,31 @@ def band_keys(docs: DataFrame, bands: int = BANDS, band_size: int = BAND_SIZE, w
     return docs.mapInPandas(sketch, "id long, bands array<long>")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
-    """Those of the ``pairs`` (``a``, ``b``) whose texts have at least this Jaccard similarity of shingles."""
+def distances(texts: list[bytes], words: int) -> np.ndarray:
+    """The Jaccard distance of the first and second text, of the third and fourth, and so on."""
+    owner, element = shingles(texts, words)
+    order = np.lexsort([element, owner])
+    owner, element = owner[order], element[order]
+    new = np.r_[True, (np.diff(owner) != 0) | (element[1:] != element[:-1])][: len(owner)]
+    pair, element = owner[new] // 2, element[new]
+    n = np.bincount(pair, minlength=len(texts) // 2)
+    order = np.lexsort([element, pair])
+    pair, element = pair[order], element[order]
+    both = pair[1:][(np.diff(pair) == 0) & (element[1:] == element[:-1])]
+    shared = np.bincount(both, minlength=len(n))
+    return 1 - shared / np.maximum(1, n - shared)
+
+
+def pair_distances(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
+    """The Jaccard distance of the shingles of each pair's texts (``a``, ``b``, ``distance``)."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            close = []
-            for left, right in zip(batch["text_a"], batch["text_b"], strict=True):
-                one, two = (np.unique(shingles([t.encode()], words)[1]) for t in (left, right))
-                shared = len(one) + len(two) - len(np.union1d(one, two))
-                close.append(shared >= similarity * (len(one) + len(two) - shared))
-            yield batch.loc[close, ["a", "b"]]
+            for start, texts in in_batches(batch[["text_a", "text_b"]].stack()):
+                yield batch.iloc[start // 2 : (start + len(texts)) // 2][["a", "b"]].assign(distance=distances(texts, words))
 
     sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return sides.mapInPandas(compare, "a long, b long")
+    return sides.mapInPandas(compare, "a long, b long, distance double")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -180,8 +191,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Jaccard similarity of their shingles reaches ``similarity``. Rows that repeat an id share its outcome.
 
     Documents that share a band meet in a bucket. The first document of a bucket is compared with all
-    others there, then the next ones, but never two that are already in one class. A bucket of a thousand
-    copies thus takes a thousand comparisons and no links are lost.
+    others there, then the next ones, but never two that are already in one class. Jaccard distance is a
+    metric, so two documents whose distances from the first differ by more than a link spans are not
+    compared either. A bucket of a thousand copies thus takes about a thousand comparisons, and no links are lost.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     blank = F.trim(F.translate("text", "\t\n\x0b\f\r", "     ")) == ""
@@ -193,24 +205,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     distinct = keys.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     members = distinct.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = written(members.join(shared, "bucket").withColumn("class_id", F.col("id")), "buckets")
+    members = members.join(shared, "bucket").withColumns({"class_id": F.col("id"), "spot": F.lit(0.0)})
+    members = written(members, "buckets")
     texts = rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     texts = written(texts, "bucket-texts")
 
     links = None
     leaders = 1
+    reach = 1 - similarity + 1e-9
     while not members.isEmpty():
         order = Window.partitionBy("bucket").orderBy("id")
         first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders)
-        first = first.select("bucket", F.col("id").alias("a"), F.col("class_id").alias("class_a"))
-        pairs = members.join(first, "bucket").where("class_a <> class_id and (a < id)").select("a", F.col("id").alias("b"))
-        found = written(similar_pairs(pairs.distinct(), texts, similarity, words), "links")
+        first = first.select("bucket", F.col("id").alias("a"), F.col("class_id").alias("class_a"), F.col("spot").alias("spot_a"))
+        new = (F.col("class_a") != F.col("class_id")) & (F.col("a") < F.col("id")) & (F.abs(F.col("spot_a") - F.col("spot")) <= reach)
+        pairs = members.join(first, "bucket").where(new).select("a", F.col("id").alias("b"))
+        distances = written(pair_distances(pairs.distinct(), texts, words), "distances")
+        found = distances.where(F.col("distance") <= reach)
         links = found if links is None else links.union(found)
         classes = connected_components(links).toDF("id", "new_class")
         rest = members.join(first.select("bucket", F.col("a").alias("id")), ["bucket", "id"], "left_anti")
-        rest = rest.join(classes, "id", "left").select("bucket", "id", F.coalesce("new_class", "id").alias("class_id"))
-        mixed_up = rest.groupBy("bucket").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y"))
-        members = written(rest.join(mixed_up.where("x <> y").select("bucket"), "bucket"), "buckets")
+        if leaders == 1:  # each document's distance from the first of its bucket
+            rest = rest.drop("spot").join(first.select("bucket", "a"), "bucket")
+            rest = rest.join(distances.select("a", F.col("b").alias("id"), F.col("distance").alias("spot")), ["a", "id"])
+        rest = rest.join(classes, "id", "left").select("bucket", "id", F.coalesce("new_class", "id").alias("class_id"), "spot")
+        several = rest.groupBy("bucket").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y"))
+        members = written(rest.join(several.where("x <> y").select("bucket"), "bucket"), "buckets")
         leaders *= 8
 
     result = digests.join(firsts, "content").select("id", "first")
