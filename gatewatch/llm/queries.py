@@ -11,6 +11,7 @@ from gatewatch.llm import language, packing
 from gatewatch.llm.exact import exact_duplicates
 from gatewatch.llm.mixing import mix_sources
 from gatewatch.llm.near import near_duplicates
+from gatewatch.llm.repeats import remove_repeats
 from gatewatch.llm.tables import corpus_table, written
 from gatewatch.llm.urls import judge_urls
 from gatewatch.llm.vectors import similar_vectors
@@ -69,3 +70,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the web archive holds of each page, read back from the packages written for it."""
     records = archived(corpus_table(spark, tables_dir, "pages"))
     return records.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document remains without the passages that earlier documents hold."""
+    cut = remove_repeats(corpus_table(spark, tables_dir, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
