@@ -153,7 +153,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         partly = np.isin(text + owner.astype(np.uint64) * ODD, keys_of(part["partly"]))
         at, of = places(first[partly], last[partly])
         ids = part["id"].to_numpy(np.int64)[owner[partly][of]]
-        return by_bucket(ids, whole[at], np.empty(len(at), np.uint8), buckets)
+        return by_bucket(ids, whole[at], np.empty((len(at), 0), np.uint8), buckets)
 
     def cut(part: pd.DataFrame, texts: list[bytes]) -> pd.DataFrame:
         owner, first, last, _, text, whole = stretches(texts)
