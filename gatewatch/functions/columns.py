@@ -57,7 +57,8 @@ def parse_local_time(text: Column) -> Column:
 
 def epoch_seconds_local(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00 of a ``timestamp_ntz`` wall clock."""
-    return F.unix_timestamp(ts)
+    days = F.unix_date(ts.cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def floor_window(ts: Column, seconds: int) -> Column:
@@ -67,8 +68,13 @@ def floor_window(ts: Column, seconds: int) -> Column:
     The result stays a ``timestamp_ntz``.
     """
     offset = F.pmod(epoch_seconds_local(ts), F.lit(seconds))
-    whole = F.date_trunc("second", ts).cast("timestamp_ntz")
-    return whole - F.make_dt_interval(secs=offset)
+    fraction = F.date_part(F.lit("SECOND"), ts) - F.second(ts)
+    return ts - F.make_dt_interval(secs=offset + fraction)
+
+
+def clock_digits(ts: Column, length: int) -> Column:
+    """The first ``length`` digits of a ``timestamp_ntz`` written ``yyyyMMddHHmmss``."""
+    return F.substring(F.regexp_replace(ts.cast("string"), "[- :]", ""), 1, length)
 
 
 def local_epoch_millis(ts: Column) -> Column:

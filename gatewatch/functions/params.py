@@ -104,16 +104,6 @@ def decode_query(raw: Column) -> Column:
     return query_map(query_entries(raw))
 
 
-def _json_member_text(v: Column) -> Column:
-    """A JSON member as text: strings as themselves, other values as compact JSON."""
-    kind = F.schema_of_variant(v)
-    return (
-        F.when(kind == "VOID", F.lit(None).cast("string"))
-        .when(kind == "STRING", F.variant_get(v, "$", "string"))
-        .otherwise(F.to_json(v))
-    )
-
-
 def media_map(entries: Column) -> Column:
     """Media parameters from :func:`query_entries`.
 
@@ -125,8 +115,7 @@ def media_map(entries: Column) -> Column:
     text = F.try_element_at(json_pieces, F.lit(1))["v"]
     parsed = F.try_parse_json(text)
     is_object = parsed.isNotNull() & text.rlike(r"^\s*\{")
-    members = F.try_variant_get(parsed, "$", "map<string,variant>")
-    as_text = F.transform_values(members, lambda k, v: _json_member_text(v))
+    as_text = F.from_json(text, "map<string,string>")
     replaced = F.when(is_object, F.coalesce(as_text, _empty_map())).otherwise(_empty_map())
     return (
         F.when(_any_bad(entries), _empty_map())

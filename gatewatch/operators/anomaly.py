@@ -215,18 +215,24 @@ def mahalanobis_distance(screen: DataFrame, moments: DataFrame, factors: DataFra
     return joined.withColumn("distance", distance).drop(*drop)
 
 
+FARTHEST = 1e15
+
+
 def chebyshev_tiers(scored: DataFrame, policy: ScreenPolicy = ScreenPolicy(), label: str = "window_label") -> DataFrame:
     """Add ``tier``: outlier, uncertain, normal, or insufficient for the whole window.
 
     A row with ``distance > 0`` first exceeds the threshold
     ``sqrt(N / (p_step * j))`` at ``j_row = floor(N / (p_step * d^2)) + 1``,
     so ``c(j)`` is the number of rows with ``j_row <= j``. The least ``j``
-    reaching a target count is then read off a running sum over the
-    histogram of ``j_row`` per window.
+    reaching a target count is then read off a histogram of ``j_row`` per window:
+    first its coarse bin, from a running sum over a few thousand bins, then the
+    value inside that bin.
     """
     step = policy.p_step
     d = F.col("distance")
-    j_row = F.when(d > 0, F.floor(F.col("kept_features") / (F.lit(step) * d * d)) + 1)
+    # Rows next to the mean are past any threshold of interest, however far their quotient would go.
+    quotient = F.coalesce(F.try_divide(F.col("kept_features") / F.lit(step), d * d), F.lit(FARTHEST))
+    j_row = F.when(d > 0, F.floor(F.least(quotient, F.lit(FARTHEST))) + 1)
     rows = scored.withColumn("_j", j_row)
 
     stats = rows.groupBy(label).agg(
@@ -239,8 +245,14 @@ def chebyshev_tiers(scored: DataFrame, policy: ScreenPolicy = ScreenPolicy(), la
     ).withColumn("_k2", F.greatest(F.floor(F.col("_n") * policy.uncertain_fraction), F.lit(policy.uncertain_minimum)))
 
     hist = rows.where(F.col("_j").isNotNull()).groupBy(label, "_j").agg(F.count("*").alias("_c"))
-    running = F.sum("_c").over(Window.partitionBy(label).orderBy("_j").rowsBetween(Window.unboundedPreceding, 0))
-    cum = hist.withColumn("_cum", running).join(stats.select(label, "_k1", "_k2"), label)
+    hist = hist.withColumn("_bin", F.floor(F.log2("_j") * 64))
+    earlier = Window.partitionBy(label).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = hist.groupBy(label, "_bin").agg(F.sum("_c").alias("_b"))
+    bins = bins.withColumn("_before", F.coalesce(F.sum("_b").over(earlier), F.lit(0))).join(stats.select(label, "_k1", "_k2"), label)
+    reached = [(F.col("_before") < F.col(k)) & (F.col("_before") + F.col("_b") >= F.col(k)) for k in ("_k1", "_k2")]
+    within = Window.partitionBy(label, "_bin").orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.join(bins.where(reached[0] | reached[1]).drop("_b"), [label, "_bin"])
+    cum = cum.withColumn("_cum", F.col("_before") + F.sum("_c").over(within))
     steps = cum.groupBy(label).agg(
         F.min(F.when(F.col("_cum") >= F.col("_k1"), F.col("_j"))).alias("_j1"),
         F.min(F.when(F.col("_cum") >= F.col("_k2"), F.col("_j"))).alias("_jstar"),
@@ -354,7 +366,3 @@ def anomaly_report(confirmed: DataFrame, window_seconds: int = 300, label: str =
     end = F.col(label) + F.make_dt_interval(secs=F.lit(window_seconds))
     rec = confirmed.select(F.col(label).alias("start"), end.alias("end"), *REPORT_COLUMNS)
     return rec.withColumn("record", F.to_json(F.struct(*rec.columns)))
-
-
-def harmonic(n: float) -> float:
-    return math.log(n) + 0.5772156649015329 if n > 0 else 0.0

@@ -1,8 +1,7 @@
 """Lookups as joins: API tags, allowlist flags and unknown devices.
 
-Lookup tables are joined, never collected. Small ones are broadcast only
-after their row count has been checked against a bound; above the bound the
-planner's shuffle join is used instead. The device pool is large, so it is
+Lookup tables are joined, never collected. Spark broadcasts those whose
+measured size is small enough and shuffles the others. The device pool is large, so it is
 joined by shuffle after the event side has been reduced to distinct
 (window, ip, udid) triples.
 """
@@ -14,21 +13,6 @@ from pyspark.sql import functions as F
 
 from gatewatch import config
 
-# Lookups up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count runs on the (small) lookup only. A lookup over the bound is
-    returned unchanged, so the join falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def api_tags(catalog: DataFrame) -> DataFrame:
     """One row per catalogued API: ``listed`` and ``login`` flags."""
     return catalog.groupBy("api").agg(
@@ -42,7 +26,7 @@ def tag_apis(events: DataFrame, catalog: DataFrame, marker: str = config.LOGIN_S
 
     A login API is also sensitive. Repeated catalog rows change nothing.
     """
-    tags = bounded_broadcast(api_tags(catalog).withColumnRenamed("api", "_tag_api"))
+    tags = api_tags(catalog).withColumnRenamed("api", "_tag_api")
     joined = events.join(tags, events["api"] == tags["_tag_api"], "left")
     has_marker = F.coalesce(F.col("api").contains(marker), F.lit(False))
     return joined.select(
@@ -72,14 +56,10 @@ def flag_allowlisted(df: DataFrame, allowlist: DataFrame, ip_col: str = "ip") ->
     Rows are flagged, never dropped.
     """
     entries = allowlist_entries(allowlist)
-    exact = bounded_broadcast(
-        entries.where(F.col("is_exact") | F.col("is_probe")).select(
-            F.col("entry").alias("_al_ip"), F.col("is_exact").alias("_al_exact"), F.col("is_probe").alias("_al_probe")
-        )
-    )
-    subnets = bounded_broadcast(
-        entries.where(F.col("is_subnet")).select(F.col("entry").alias("_al_net"), F.lit(True).alias("_al_in_net"))
+    exact = entries.where(F.col("is_exact") | F.col("is_probe")).select(
+        F.col("entry").alias("_al_ip"), F.col("is_exact").alias("_al_exact"), F.col("is_probe").alias("_al_probe")
     )
+    subnets = entries.where(F.col("is_subnet")).select(F.col("entry").alias("_al_net"), F.lit(True).alias("_al_in_net"))
     out = (
         df.withColumn("_al_key", subnet_key(F.col(ip_col)))
         .join(exact, F.col(ip_col) == F.col("_al_ip"), "left")

@@ -112,66 +112,46 @@ def _seed_of(seed: int, label: pd.Timestamp, tree: int) -> int:
     return (seed * 1_000_003 + stamp * 131 + tree) % (2**63)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser: a well-spread 64-bit hash of 64-bit integers."""
-    with np.errstate(over="ignore"):
-        z = x + np.uint64(0x9E3779B97F4A7C15)
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return z ^ (z >> np.uint64(31))
+def tree_samples(training: DataFrame, policy: ScreenPolicy = ScreenPolicy(), label: str = "window_label",
+                 keys: tuple[str, ...] = ("ip", "written_ms")) -> DataFrame:
+    """Draw each tree's ``sample_size`` rows from all training rows of its window.
 
-
-def training_pool(training: DataFrame, policy: ScreenPolicy = ScreenPolicy(), label: str = "window_label",
-                  keys: tuple[str, ...] = ("ip", "written_ms")) -> DataFrame:
-    """At most ``trees * sample_size`` training rows per window, by smallest seeded hash.
-
-    The row-number bound is a literal, so Spark keeps at most that many rows
-    per window in each task before the shuffle.
+    A tree takes the rows with the smallest seeded hash for it. Only rows whose hash is low enough
+    for the window's number of rows are ranked: on average that many and eight standard
+    deviations more, so no sample falls short.
     """
-    pool_size = policy.trees * policy.sample_size
-    h0 = F.xxhash64(F.lit(policy.seed), *[F.col(k) for k in keys])
-    ranked = training.withColumn("_h", h0).withColumn(
-        "_r", F.row_number().over(Window.partitionBy(label).orderBy("_h", *keys))
+    enough = policy.sample_size + 8 * math.sqrt(policy.sample_size)
+    counts = training.groupBy(label).agg(F.count("*").alias("_n"))
+    draws = F.transform(
+        F.sequence(F.lit(0), F.lit(policy.trees - 1)),
+        lambda t: F.struct(t.alias("tree"), F.xxhash64(F.lit(policy.seed), t, *[F.col(k) for k in keys]).alias("draw")),
     )
-    return ranked.where(F.col("_r") <= pool_size).drop("_r")
+    low = lambda d: (d["draw"] / F.lit(2.0**64) + 0.5) * F.col("_n") <= enough
+    drawn = training.join(F.broadcast(counts), label).withColumn("_d", F.explode(F.filter(draws, low)))
+    place = F.row_number().over(Window.partitionBy(label, "_d.tree").orderBy("_d.draw", *keys))
+    ranked = drawn.withColumn("_place", place).where(F.col("_place") <= policy.sample_size)
+    return ranked.select(label, F.col("_d.tree").alias("tree"), *keys, *MODEL_FEATURES)
 
 
 def fit_forest(training: DataFrame, policy: ScreenPolicy = ScreenPolicy(), label: str = "window_label",
                keys: tuple[str, ...] = ("ip", "written_ms")) -> DataFrame:
-    """Fit ``trees`` isolation trees per window; one output row per tree node.
-
-    Each window's bounded pool is one group. Tree ``t`` takes the
-    ``sample_size`` pool rows with the smallest value of a hash of
-    (row hash, t), so the samples depend only on the seed and the rows.
-    """
-    pool = training_pool(training, policy, label, keys).select(label, "_h", *keys, *MODEL_FEATURES)
-    seed, trees, sample_size = policy.seed, policy.trees, policy.sample_size
-    key_list = ["_h", *keys]
+    """Fit ``trees`` isolation trees per window, each from its own sample; one output row per tree node."""
+    seed, key_list = policy.seed, list(keys)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(key_list, kind="mergesort").reset_index(drop=True)
-        x_all = pdf[list(MODEL_FEATURES)].to_numpy(dtype=float)
-        x_all = np.nan_to_num(x_all, nan=0.0, posinf=np.finfo(float).max, neginf=-np.finfo(float).max)
-        base = pdf["_h"].to_numpy().astype(np.int64).view(np.uint64)
-        window = pdf[label].iloc[0]
-        psi = min(sample_size, len(pdf))
-        limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
-        frames = []
-        for tree in range(trees):
-            order = np.argsort(_mix(base ^ _mix(np.full(len(base), tree + 1, dtype=np.uint64))), kind="stable")
-            x = x_all[np.sort(order[:psi])]
-            rng = np.random.default_rng(_seed_of(seed, window, tree))
-            rows = grow_tree(x, rng, limit)
-            out = pd.DataFrame(rows, columns=["node", "feature", "threshold", "left_child", "right_child", "size", "depth"])
-            out.insert(0, "tree", tree)
-            frames.append(out)
-        nodes = pd.concat(frames, ignore_index=True)
+        pdf = pdf.sort_values(key_list, kind="mergesort")
+        x = pdf[list(MODEL_FEATURES)].to_numpy(dtype=float)
+        x = np.nan_to_num(x, nan=0.0, posinf=np.finfo(float).max, neginf=-np.finfo(float).max)
+        window, tree = pdf[label].iloc[0], int(pdf["tree"].iloc[0])
+        limit = int(math.ceil(math.log2(len(x)))) if len(x) > 1 else 0
+        rows = grow_tree(x, np.random.default_rng(_seed_of(seed, window, tree)), limit)
+        nodes = pd.DataFrame(rows, columns=["node", "feature", "threshold", "left_child", "right_child", "size", "depth"])
+        nodes.insert(0, "tree", tree)
         nodes.insert(0, label, window)
-        nodes["psi"] = psi
-        return nodes
+        return nodes.assign(psi=len(x))
 
     schema = NODE_SCHEMA if label == "window_label" else NODE_SCHEMA.replace("window_label", label)
-    return pool.groupBy(label).applyInPandas(fit, schema)
+    return tree_samples(training, policy, label, keys).groupBy(label, "tree").applyInPandas(fit, schema)
 
 
 def isolation_scores(candidates: DataFrame, forest: DataFrame, label: str = "window_label",

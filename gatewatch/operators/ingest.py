@@ -169,7 +169,7 @@ def identity_columns(
     udid_token = F.try_element_at(
         F.filter(tokens, lambda t: t.startswith("udid/") | t.startswith("Udid/")), F.lit(1)
     )
-    agent_udid = F.coalesce(F.substring(udid_token, 6, 1 << 20), F.lit(""))
+    agent_udid = F.coalesce(F.substr(udid_token, F.lit(6)), F.lit(""))
     udid = F.when(media | (F.col("user_agent") == proxy_agent), _param("udid")).otherwise(agent_udid)
     client_type = F.when(media, F.lit("")).otherwise(_param("client_type"))
     return {"uid": _param("uid"), "udid": udid, "client_type": client_type}

@@ -225,41 +225,45 @@ def top_talkers(gateway_events: DataFrame, seconds: int = config.FEATURE_WINDOW_
     )
 
 
-def _approx(col, rsd: float) -> F.Column:
-    return F.approx_count_distinct(col, rsd)
+SKETCH_BITS = 14
+
+
+def _approx(col, bits: int) -> F.Column:
+    """Distinct values by a sketch that starts small and grows with what it has seen."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, bits)), F.lit(0))
 
 
 def approx_gateway_profile(gateway_events: DataFrame, seconds: int = config.SLOW_WINDOW_SECONDS,
-                           min_requests: int = config.MIN_ACTIVE_REQUESTS, rsd: float = 0.01) -> DataFrame:
+                           min_requests: int = config.MIN_ACTIVE_REQUESTS, bits: int = SKETCH_BITS) -> DataFrame:
     """Active gateway profiles with HyperLogLog++ distinct counts.
 
-    Sketches merge across tasks and streaming state stays one fixed-size
-    register set per group, however many ids a hostile IP rotates through.
+    Sketches merge across tasks and streaming state stays bounded
+    per group, however many ids a hostile IP rotates through.
     """
     ev = windowed(gateway_events, seconds)
     agg = ev.groupBy("window_start", "ip").agg(
         F.count("*").alias("requests"),
         F.count_if("is_sensitive").alias("sensitive_count"),
-        _approx("api", rsd).alias("api_count"),
-        _approx("uid", rsd).alias("uid_count"),
-        _approx("udid", rsd).alias("udid_count"),
-        _approx("device", rsd).alias("device_count"),
+        _approx("api", bits).alias("api_count"),
+        _approx("uid", bits).alias("uid_count"),
+        _approx("udid", bits).alias("udid_count"),
+        _approx("device", bits).alias("device_count"),
     )
     return _active(agg, min_requests)
 
 
 def approx_ip_features(gateway_events: DataFrame, seconds: int = config.FEATURE_WINDOW_SECONDS,
-                       rsd: float = 0.01) -> DataFrame:
+                       bits: int = SKETCH_BITS) -> DataFrame:
     """Feature rows with sketched distinct counts; the unknown-device lookup is left out."""
     ev = windowed(gateway_events, seconds)
     real_uid = F.when(~F.col("uid").isin("", "0"), F.col("uid"))
     agg = ev.groupBy("window_start", "ip").agg(
         F.count("*").alias("requests"),
         F.count_if("is_sensitive").alias("sensitive_count"),
-        _approx("udid", rsd).alias("udid_count"),
-        _approx(real_uid, rsd).alias("uid_count"),
-        _approx("device", rsd).alias("device_count"),
-        _approx("api", rsd).alias("api_count"),
+        _approx("udid", bits).alias("udid_count"),
+        _approx(real_uid, bits).alias("uid_count"),
+        _approx("device", bits).alias("device_count"),
+        _approx("api", bits).alias("api_count"),
     )
     return agg.select(
         "window_start", "ip", "requests", (F.col("requests") / F.lit(float(seconds))).alias("qps"),
@@ -269,8 +273,8 @@ def approx_ip_features(gateway_events: DataFrame, seconds: int = config.FEATURE_
     )
 
 
-def approx_window_ips(events: DataFrame, seconds: int = config.SLOW_WINDOW_SECONDS, rsd: float = 0.01) -> DataFrame:
+def approx_window_ips(events: DataFrame, seconds: int = config.SLOW_WINDOW_SECONDS, bits: int = SKETCH_BITS) -> DataFrame:
     """Exact events and sketched distinct IPs per topic and window."""
     return windowed(events, seconds).groupBy("topic", "window_start").agg(
-        F.count("*").alias("events"), _approx("ip", rsd).alias("ips")
+        F.count("*").alias("events"), _approx("ip", bits).alias("ips")
     )

@@ -10,6 +10,7 @@ evaluates with code generation, first true rule winning.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,6 +38,9 @@ PROFILE_SCHEMAS = {
     ),
 }
 
+# String literals and quoted names, whose words are not part of the expression.
+QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+
 HIT_COLUMNS = ("window_seconds", "window_start", "ip", "action", "rule")
 
 
@@ -50,12 +54,15 @@ class Rule:
 
 
 def predicate_is_valid(spark: SparkSession, topic: str, predicate: str) -> bool:
-    """True when ``predicate`` is a boolean expression over the topic's profile columns."""
+    """True when ``predicate`` is a boolean expression over one row of the topic's profile columns."""
     if topic not in PROFILE_SCHEMAS or predicate is None:
         return False
+    if re.search(r"\bselect\b", re.sub(QUOTED, "", predicate), re.IGNORECASE):
+        return False
     empty = spark.createDataFrame([], PROFILE_SCHEMAS[topic])
     try:
         field = empty.select(F.expr(predicate).alias("p")).schema["p"]
+        empty.where(F.expr(predicate)).schema  # a filter takes no aggregate, window or generator
     except Exception:
         return False
     return isinstance(field.dataType, (T.BooleanType, T.NullType))
@@ -73,17 +80,22 @@ def rule_is_valid(spark: SparkSession, rule: Rule) -> bool:
 
 
 def validate_rules(rules: DataFrame) -> DataFrame:
-    """Every rule row, repeats included, with a ``valid`` flag."""
+    """Every rule row, repeats included, with a ``valid`` flag.
+
+    Each different predicate is tried once; they pass through the driver one after another.
+    """
     spark = rules.sparkSession
-    rows = rules.collect()
-    verdicts = [
-        (r.topic, r.action, r.window_seconds, r.priority, r.predicate,
-         rule_is_valid(spark, Rule(r.topic, r.action, r.window_seconds, r.priority, r.predicate)))
-        for r in rows
+    tried = [
+        (r.topic, r.predicate, predicate_is_valid(spark, r.topic, r.predicate))
+        for r in rules.select("topic", "predicate").distinct().toLocalIterator()
     ]
-    return spark.createDataFrame(
-        verdicts,
-        "topic string, action string, window_seconds int, priority int, predicate string, valid boolean",
+    verdicts = spark.createDataFrame(tried, "_topic string, _predicate string, _applies boolean")
+    same = F.col("topic").eqNullSafe(F.col("_topic")) & F.col("predicate").eqNullSafe(F.col("_predicate"))
+    action = (F.col("action") == "block") | ((F.col("action") == "alert") & (F.col("topic") == config.GATEWAY))
+    length = F.col("window_seconds").isNull() | (F.col("window_seconds") > 0)
+    valid = F.coalesce(F.col("topic").isin(*config.TOPICS) & action & length & F.col("_applies"), F.lit(False))
+    return rules.join(verdicts, same, "left").select(
+        "topic", "action", "window_seconds", "priority", "predicate", valid.alias("valid")
     )
 
 

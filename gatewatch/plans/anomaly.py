@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatewatch.config import ScreenPolicy
+from gatewatch.functions.columns import clock_digits
 from gatewatch.operators import anomaly as M
 from gatewatch.operators import forest as IF
 from gatewatch.plans.profiles import ip_features as ip_features_from_logs
@@ -165,27 +166,26 @@ def confirm_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_report(report: DataFrame, path: str) -> None:
     """Archive report records as JSON, one folder per window.
 
-    Dynamic overwrite replaces the windows present in ``report``; a window
-    with no suspects writes nothing.
+    The whole archive is replaced; a window with no suspects writes nothing.
     """
     (
-        report.withColumn("window", F.date_format("start", "yyyyMMddHHmm"))
+        report.withColumn("window", clock_digits(F.col("start"), 12))
         .select("window", "record")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy("window").text(path)
     )
 
 
 def anomaly_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Confirmed suspects as JSON report records, archived per window."""
-    report = M.anomaly_report(stored_screen(spark, tables_dir).confirmed())
+    report = cut_lineage(M.anomaly_report(stored_screen(spark, tables_dir).confirmed()))
     write_report(report, out_dir or scratch_path(spark, "anomaly-report"))
     return report
 
 
-def anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole anomaly job over the stored features: screen, score, confirm, report."""
-    return M.anomaly_report(stored_screen(spark, tables_dir).confirmed())
+def anomaly_detection(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole anomaly job over the stored features: screen, score, confirm and publish the report."""
+    return anomaly_report(spark, tables_dir, out_dir)
 
 
 def log_distance_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:

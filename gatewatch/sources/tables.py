@@ -41,23 +41,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than cores over all cores.
-
-    A large table arrives in many splits and is returned unchanged; a
-    handful of big row groups would otherwise leave the JSON decoding to a
-    few tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-# Tables whose rows are decoded row by row and benefit from full parallelism.
-_SPREAD = {"log_records"}
-
-
 @dataclass
 class Tables:
     """The input tables of one data set, read lazily from ``base_dir``."""
@@ -70,6 +53,5 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            df = read_table(self.spark, self.base_dir, name)
-            self._cache[name] = spread(df) if name in _SPREAD else df
+            self._cache[name] = read_table(self.spark, self.base_dir, name)
         return self._cache[name]
