@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatewatch.llm.components import connected_components
-from gatewatch.llm.tables import written
+from gatewatch.llm.tables import with_fields, written
 
 WORDS = 5
 SIMILARITY = 0.8
 BANDS = 16
 BAND_SIZE = 5
+USUAL = 4  # a shingle is usual in a group if more than one in so many of its documents have it
 BATCH_BYTES = 1 << 22
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -155,31 +156,39 @@ def band_keys(docs: DataFrame, bands: int = BANDS, band_size: int = BAND_SIZE, w
     return docs.mapInPandas(sketch, "id long, bands array<long>")
 
 
-def distances(texts: list[bytes], words: int) -> np.ndarray:
-    """The Jaccard distance of the first and second text, of the third and fourth, and so on."""
+def overlaps(texts: list[bytes], words: int) -> pd.DataFrame:
+    """Compare the first and second text, the third and fourth, and so on, by their distinct shingles.
+
+    Gives the number of each (``size_a``, ``size_b``), of those in both (``common``), and those that only the second has (``added``).
+    """
+    n = len(texts) // 2
     owner, element = shingles(texts, words)
-    order = np.lexsort([element, owner])
+    order = np.lexsort([owner, element, owner // 2])
     owner, element = owner[order], element[order]
     new = np.r_[True, (np.diff(owner) != 0) | (element[1:] != element[:-1])][: len(owner)]
-    pair, element = owner[new] // 2, element[new]
-    n = np.bincount(pair, minlength=len(texts) // 2)
-    order = np.lexsort([element, pair])
-    pair, element = pair[order], element[order]
-    both = pair[1:][(np.diff(pair) == 0) & (element[1:] == element[:-1])]
-    shared = np.bincount(both, minlength=len(n))
-    return 1 - shared / np.maximum(1, n - shared)
+    owner, element = owner[new], element[new]
+    size = np.bincount(owner, minlength=2 * n).reshape(n, 2)
+    both = np.r_[False, (owner[1:] // 2 == owner[:-1] // 2) & (element[1:] == element[:-1])][: len(owner)]
+    common = np.bincount(owner[both] // 2, minlength=n)
+    alone = (owner % 2 == 1) & ~both
+    count = np.bincount(owner[alone] // 2, minlength=n)
+    added = np.split(element[alone].view(np.int64), np.cumsum(count))[:n]
+    return pd.DataFrame({"common": common, "size_a": size[:, 0], "size_b": size[:, 1], "added": added})
 
 
-def pair_distances(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
-    """The Jaccard distance of the shingles of each pair's texts (``a``, ``b``, ``distance``)."""
+def pair_overlaps(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
+    """Add the columns of ``overlaps`` to pairs of ids ``a`` and ``b``; ``added`` is left empty where ``more`` is false."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start, texts in in_batches(batch[["text_a", "text_b"]].stack()):
-                yield batch.iloc[start // 2 : (start + len(texts)) // 2][["a", "b"]].assign(distance=distances(texts, words))
+            for start, run in in_batches(batch[["text_a", "text_b"]].stack()):
+                rows = batch.iloc[start // 2 : (start + len(run)) // 2].drop(columns=["text_a", "text_b"]).reset_index(drop=True)
+                found = overlaps(run, words)
+                found["added"] = found["added"].where(rows["more"], None)
+                yield pd.concat([rows, found], axis=1)
 
     sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return sides.mapInPandas(compare, "a long, b long, distance double")
+    return sides.mapInPandas(compare, with_fields(sides.drop("text_a", "text_b").schema, "common long, size_a long, size_b long, added array<long>"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -190,10 +199,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document. Equal texts are always in one class, blank and null ones included. Different texts are linked if the
     Jaccard similarity of their shingles reaches ``similarity``. Rows that repeat an id share its outcome.
 
-    Documents that share a band meet in a bucket. The first document of a bucket is compared with all
-    others there, then the next ones, but never two that are already in one class. Jaccard distance is a
-    metric, so two documents whose distances from the first differ by more than a link spans are not
-    compared either. A bucket of a thousand copies thus takes about a thousand comparisons, and no links are lost.
+    Documents that share a band meet in a bucket. The one that has the most company in all its buckets leads there,
+    and is compared with all others. Its shingles and those that are usual in the group form a core. Two documents that
+    are not both similar to the leader can only be similar to each other if they share shingles outside the core, so they meet
+    again in a bucket of such a shingle, or if both have enough of the core, which their counts tell.
+    A bucket of a thousand copies thus takes about a thousand comparisons, and no links are lost.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     blank = F.trim(F.translate("text", "\t\n\x0b\f\r", "     ")) == ""
@@ -204,36 +214,48 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = written(band_keys(rows, words=words), "bands")
     distinct = keys.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     members = distinct.select("id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = members.join(shared, "bucket").withColumns({"class_id": F.col("id"), "spot": F.lit(0.0)})
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    company = F.sum("n").over(Window.partitionBy("id"))
+    members = members.join(shared, "bucket").select("bucket", "id", F.col("id").alias("class_id"), company.alias("company"))
     members = written(members, "buckets")
     texts = rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     texts = written(texts, "bucket-texts")
 
     links = None
-    leaders = 1
-    reach = 1 - similarity + 1e-9
+    part = similarity / (1 + similarity)  # of the shingles of two similar documents, those that they share, at least
     while not members.isEmpty():
-        order = Window.partitionBy("bucket").orderBy("id")
-        first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= leaders)
-        first = first.select("bucket", F.col("id").alias("a"), F.col("class_id").alias("class_a"), F.col("spot").alias("spot_a"))
-        new = (F.col("class_a") != F.col("class_id")) & (F.col("a") < F.col("id")) & (F.abs(F.col("spot_a") - F.col("spot")) <= reach)
-        pairs = members.join(first, "bucket").where(new).select("a", F.col("id").alias("b"))
-        distances = written(pair_distances(pairs.distinct(), texts, words), "distances")
-        found = distances.where(F.col("distance") <= reach)
+        first = F.max_by(F.struct("id", "class_id"), F.struct("company", -F.col("id"))).alias("first")
+        leaders = members.groupBy("bucket").agg(first, (F.count("*") > 2).alias("more"))
+        met = members.join(leaders, "bucket").where(F.col("id") != F.col("first.id"))
+        pairs = met.groupBy(F.col("first.id").alias("a"), F.col("id").alias("b")).agg(
+            F.min("first.class_id").alias("class_a"), F.min("class_id").alias("class_b"), F.max("company").alias("company"), F.max("more").alias("more")
+        )
+        pairs = written(pair_overlaps(pairs.where("more or class_a <> class_b"), texts, words), "overlaps")
+        similar = F.col("common") >= part * (F.col("size_a") + F.col("size_b")) - 1e-6
+        found = pairs.where(similar).select("a", "b")
         links = found if links is None else links.union(found)
-        classes = connected_components(links).toDF("id", "new_class")
-        rest = members.join(first.select("bucket", F.col("a").alias("id")), ["bucket", "id"], "left_anti")
-        if leaders == 1:  # each document's distance from the first of its bucket
-            rest = rest.drop("spot").join(first.select("bucket", "a"), "bucket")
-            rest = rest.join(distances.select("a", F.col("b").alias("id"), F.col("distance").alias("spot")), ["a", "id"])
-        rest = rest.join(classes, "id", "left").select("bucket", "id", F.coalesce("new_class", "id").alias("class_id"), "spot")
-        several = rest.groupBy("bucket").agg(F.min("class_id").alias("x"), F.max("class_id").alias("y"))
-        members = written(rest.join(several.where("x <> y").select("bucket"), "bucket"), "buckets")
-        leaders *= 8
+
+        rest = pairs.where("more").withColumn("class_id", F.when(similar, F.col("class_a")).otherwise(F.col("class_b")))
+        ends = F.min("class_id").alias("low"), F.max("class_id").alias("high")
+        rest = rest.join(rest.groupBy("a").agg(*ends, F.count("*").alias("n")).where("low <> high").select("a", "n"), "a")
+        rest = rest.select("a", "n", F.col("b").alias("id"), "class_id", "company", "common", F.col("size_b").alias("size"), "added", similar.alias("similar"))
+        each = rest.select("a", "n", "id", "class_id", "company", F.explode("added").alias("shingle"))
+        counts = each.groupBy("a", "shingle").agg(*ends, (F.count("*") > F.first("n") / USUAL).alias("usual"), F.count("*").alias("m")).where("m > 1")
+        each = each.join(counts, ["a", "shingle"])
+        again = each.where("not usual and low <> high").select(F.xxhash64("a", "shingle").alias("bucket"), "id", "class_id", "company")
+        usual = each.where("usual").groupBy("a", "id").agg(F.count("*").alias("usual"))
+        rest = rest.drop("added").join(usual, ["a", "id"], "left").withColumn("common", F.col("common") + F.coalesce("usual", F.lit(0)))
+        one = F.struct("id", "class_id", "company", "common", "size")
+        apart = rest.where(~F.col("similar") & (F.col("common") >= similarity * F.col("size") - 1e-6)).select("a", one.alias("x"))
+        enough = F.least("x.common", "y.common") >= part * (F.col("x.size") + F.col("y.size")) - 1e-6
+        kept = apart.join(rest.select("a", one.alias("y")), "a").where((F.col("x.class_id") != F.col("y.class_id")) & enough)
+        kept = kept.select(F.xxhash64(F.least("x.id", "y.id"), F.greatest("x.id", "y.id")).alias("bucket"), F.explode(F.array("x", "y")).alias("one"))
+        kept = kept.select("bucket", "one.id", "one.class_id", "one.company").distinct()
+        members = written(again.union(kept), "buckets")
 
     result = digests.join(firsts, "content").select("id", "first")
     if links is not None:
-        result = result.join(classes.withColumnRenamed("id", "first"), "first", "left")
+        classes = connected_components(links).toDF("first", "new_class")
+        result = result.join(classes, "first", "left")
         result = result.select("id", F.coalesce("new_class", "first").alias("first"))
     return result.select(F.col("id").alias(id_col), F.col("first").alias("class_id"), (F.col("id") == F.col("first")).alias("kept"))

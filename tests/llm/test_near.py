@@ -30,6 +30,13 @@ def test_classes_match_a_comparison_of_all_pairs(spark):
             changed = base.copy()
             changed[rng.integers(0, 120, copy)] = 999
             texts.append(" ".join(map(str, changed)))
+    common = rng.integers(0, 500, 200)
+    for copy in range(90):  # a large group of copies: some similar to the original, some only to each other, some to none
+        changed = common.copy()
+        if copy % 3 == 2:
+            changed[20:45] = 1000 + copy % 4
+        changed[rng.integers(0, 200, copy % 9)] = 2000 + copy
+        texts.append(" ".join(map(str, changed)))
     sets = [set(near.shingles([(t or "").encode()])[1].tolist()) for t in texts]
     want = list(range(len(texts)))
     for i in range(len(texts)):
