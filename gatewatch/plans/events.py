@@ -8,8 +8,6 @@ later scans read only the columns and topic partitions they use.
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +23,7 @@ from gatewatch.operators.ingest import (
 )
 from gatewatch.session import scratch_path
 from gatewatch.sources.logs import POSITION
-from gatewatch.sources.tables import Tables
+from gatewatch.sources.tables import Tables, table_version
 
 EVENT_COLUMNS = (
     "kafka_topic", "kafka_partition", "kafka_offset", "topic", "event_time", "event_day", "server_ip", "ip",
@@ -116,19 +114,6 @@ def read_event_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(path).select(*STORED_COLUMNS)
 
 
-def _fingerprint(base_dir: str) -> str:
-    """Identify a data set by its location and file sizes and times."""
-    h = hashlib.sha1(os.path.abspath(base_dir).encode())
-    for name in ("log_records", "api_catalog", "allowlist"):
-        p = os.path.join(base_dir, f"{name}.parquet")
-        try:
-            st = os.stat(p)
-            h.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode())
-        except OSError:
-            h.update(name.encode())
-    return h.hexdigest()[:16]
-
-
 class EventStore:
     """Ingest once per data set and session; later queries read the written table.
 
@@ -136,7 +121,7 @@ class EventStore:
     so it survives executor loss and cuts the lineage back to the raw JSON.
     """
 
-    _written: dict[tuple[int, str], str] = {}
+    _written: dict[tuple[int, str, str], str] = {}
 
     @classmethod
     def location(cls, tables: Tables, path: str | None = None) -> str:
@@ -146,9 +131,10 @@ class EventStore:
         batch ingest job and the queries after it share one ingest.
         """
         spark = tables.spark
-        key = (id(spark.sparkContext._jsc), _fingerprint(tables.base_dir))
+        version = table_version(spark, tables.base_dir, "log_records", "api_catalog", "allowlist")
+        key = (id(spark.sparkContext._jsc), tables.base_dir, version)
         if path is not None or key not in cls._written:
-            target = path or scratch_path(spark, f"ingest-{key[1]}")
+            target = path or scratch_path(spark, "ingest")
             ingest(tables.log_records, tables.api_catalog, tables.allowlist, target)
             cls._written[key] = target
         return cls._written[key]

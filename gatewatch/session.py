@@ -47,13 +47,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder.
 
     On a cluster this is ``spark.checkpoint.dir`` as configured by the
-    platform. Only when it is unset (local runs and tests) is a fresh
-    folder created under the system temporary directory.
+    platform. Only a local session may leave it unset: it gets a fresh
+    folder under the system temporary directory, which other machines could not see.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="gatewatch-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)

@@ -10,6 +10,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "log_records": (
@@ -41,6 +42,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
+def table_version(spark: SparkSession, base_dir: str, *names: str) -> str:
+    """A value that changes when a file of the named tables is added, removed or rewritten.
+
+    Only Spark lists the files and no content is read, so this works on any storage.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [os.path.join(base_dir, f"{name}.parquet") for name in names]
+    )
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    row = files.agg(F.count("*").alias("files"), F.sum(mark).alias("marks")).first()
+    return f"{row.files}.{row.marks}"
+
+
 @dataclass
 class Tables:
     """The input tables of one data set, read lazily from ``base_dir``."""

@@ -1,10 +1,14 @@
 """Odd records: each rejection reason, identities, devices, allowlist and device gates."""
 
 import datetime as dt
+import os
 
 import pytest
 
+from conftest import DATA_DIR
 from gatewatch.plans import detection, ingest, profiles
+from gatewatch.plans.events import EventStore
+from gatewatch.sources.tables import Tables, read_table
 from handmade import envelope, line, write_tables
 
 GW = "gateway_access"
@@ -127,3 +131,12 @@ def test_rules_first_match_and_nulls(spark, tmp_path):
     assert [b.rule for b in blocks] == ["REQUESTS > 30 AND Sensitive_Pct > 90"]
     alerts = detection.gateway_alerts(spark, folder).collect()
     assert [a.action for a in alerts] == ["alert"]
+
+
+def test_new_input_in_the_same_session_is_ingested(spark, tmp_path):
+    for name in ("log_records", "api_catalog", "allowlist"):
+        read_table(spark, os.path.join(DATA_DIR, "sf0.001"), name).limit(50).write.parquet(str(tmp_path / f"{name}.parquet"))
+    first = EventStore.location(Tables(spark, str(tmp_path)))
+    assert EventStore.location(Tables(spark, str(tmp_path))) == first
+    read_table(spark, os.path.join(DATA_DIR, "sf0.001"), "log_records").limit(9).write.mode("append").parquet(str(tmp_path / "log_records.parquet"))
+    assert EventStore.location(Tables(spark, str(tmp_path))) != first
