@@ -34,6 +34,8 @@ SCHEMAS = {
     "allowlist": "entry string, kind string",
     "detection_rules": "topic string, action string, window_seconds int, priority int, predicate string",
     "callback_targets": "kind string, endpoint string, discovered boolean",
+    "feature_lines": "hour string, minute string, line string",
+    "login_history": "login_id bigint, login_time timestamp, uid string, udid string, ip string, status string",
 }
 
 
