@@ -16,8 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatewatch.llm.components import connected_components
-from gatewatch.llm.tables import with_fields, written
+from gatewatch.operators.components import connected_components
+from gatewatch.llm.tables import with_fields
+from gatewatch.session import written
 
 WORDS = 5
 SIMILARITY = 0.8

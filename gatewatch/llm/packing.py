@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatewatch.llm.tables import with_fields, written
+from gatewatch.llm.tables import with_fields
+from gatewatch.session import written
 
 CAPACITY = 2048
 GROUP_PIECES = 20_000

@@ -1,28 +1,16 @@
-"""Reading corpus tables and keeping intermediate results on shared storage."""
+"""Reading corpus tables and extending their schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gatewatch.session import scratch_path
-
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back.
-
-    This computes an expensive result once, cuts its lineage and survives lost executors.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_fields(schema: StructType, more: str) -> StructType:
     """The schema with further fields, given as DDL."""
     return StructType([*schema.fields, *StructType.fromDDL(more).fields])

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch.llm.archives import members, open_file, read_range, stored_member
-from gatewatch.llm.tables import written
-from gatewatch.session import scratch_path
+from gatewatch.session import scratch_path, written
 
 RECORDS, INDEX = "archive/pages.warc.gz", "indexes/pages.jsonl"
 RANGE_BYTES = 1 << 20
