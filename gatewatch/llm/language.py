@@ -88,13 +88,15 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
     their ids; this bounds the model and the counts that reach the driver. A context of three
     bytes that occurs fewer than ``least_count`` times gives way to a shorter one.
     """
-    pick = Window.partitionBy("lang").orderBy("key", "text")
-    sample = (
-        docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-        .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("key"))
-        .withColumn("pick", F.row_number().over(pick))
-        .where(F.col("pick") <= sample_docs)
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("key")
     )
+    # Keys are uniform, so the first of a language are in a share of them that its number of documents tells.
+    # Only about twice as many as needed are moved and ranked. The table of shares has one row per language, as the model does.
+    shares = labelled.groupBy("lang").agg((F.lit(2.0 * sample_docs) / F.count("*")).alias("share"))
+    early = labelled.join(F.broadcast(shares), "lang").where(F.col("key") / F.lit(2.0**64) + 0.5 <= F.col("share"))
+    pick = F.row_number().over(Window.partitionBy("lang").orderBy("key", "text"))
+    sample = early.withColumn("pick", pick).where(F.col("pick") <= sample_docs)
     counts = gram_counts(sample.select("lang", "text")).toPandas()
     languages = sorted(counts["lang"].unique())
     gram = counts["gram"].to_numpy()
