@@ -1,7 +1,7 @@
 """Linking messages to the ones that they quote.
 
 A line that starts with ``>`` quotes another message, and further marks quote what that one quoted.
-Lines quoted once are hashed and looked up among the lines that other messages wrote themselves. The replies
+Quoted lines are hashed and looked up among the lines that other messages wrote themselves. The replies
 so found order each conversation, and the quotes are removed.
 """
 
@@ -30,13 +30,14 @@ def linked_conversations(messages: DataFrame, id_col: str = "message_id", text_c
                          scope_col: str = "list_id") -> DataFrame:
     """Order messages by reply and remove what they quote.
 
-    Returns one row per message: the id, the scope, ``parent_id`` (the message that it quotes most lines of; of several,
-    the latest), ``root_id`` (the first message of its conversation), ``depth`` (replies between the two) and
+    Returns one row per message: the id, the scope, ``parent_id`` (the message that it quotes), ``root_id`` (the first message of its conversation), ``depth`` (replies between the two) and
     ``text`` without quotes and their introductions. Sorted by ``root_id``, ``depth`` and id, each message comes after
     the one that it replies to.
 
     Ids grow with time, and only earlier messages of the same scope (a mailing list or channel) can be
-    parents. A line that several of them wrote belongs to the first. Messages that quote nothing known start a
+    parents. The lines with the fewest marks that such a message wrote decide, so a reply to a missing message follows
+    what that one quoted. Of several messages, the one with most of these lines is the parent, then the latest.
+    A line that several of them wrote belongs to the first. Messages that quote nothing known start a
     conversation. Null texts stay null. A repeated id is one message, and its smallest text is used. Rows with a null id
     or scope link with nothing.
     """
@@ -47,21 +48,23 @@ def linked_conversations(messages: DataFrame, id_col: str = "message_id", text_c
     lines = lines.select("scope", "id", "level", passage_key(F.col("line")).alias("passage"))
 
     wrote = lines.where("level = 0").groupBy("scope", "passage").agg(F.min("id").alias("parent"))
-    quoted = lines.where("level = 1").join(wrote, ["scope", "passage"]).where("parent < id")
-    votes = quoted.groupBy("scope", "id", "parent").agg(F.count("*").alias("n"))
-    chosen = votes.groupBy("scope", "id").agg(F.max(F.struct("n", "parent")).parent.alias("parent"))
-    replies = written(chosen, "replies")
+    quoted = lines.where("level > 0").join(wrote, ["scope", "passage"]).where("parent < id")
+    votes = quoted.groupBy("scope", "id", "level", "parent").agg(F.count("*").alias("n"))
+    best = F.max(F.struct(-F.col("level"), "n", "parent"))
+    replies = written(votes.groupBy("scope", "id").agg(best.parent.alias("parent")), "replies")
 
-    # Each turn doubles how far every message sees towards the root.
-    ends = replies.select("scope", "id", F.col("parent").alias("end"), F.lit(1).alias("depth"))
-    while True:
-        further = ends.select("scope", F.col("id").alias("end"), F.col("end").alias("next"), F.col("depth").alias("more"))
-        jumped = written(ends.join(further, ["scope", "end"], "left"), "ends")
-        ends = jumped.select("scope", "id", F.coalesce("next", "end").alias("end"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if jumped.where("next is not null").isEmpty():
-            break
+    # Each turn doubles how far a message sees towards the root. Those that see it take no further part.
+    far = replies.select("scope", "id", "parent", F.col("parent").alias("end"), F.lit(1).alias("depth"), F.lit(False).alias("at_root"))
+    ends = far.where("at_root")
+    while not far.isEmpty():
+        further = ends.unionByName(far).select("scope", F.col("id").alias("end"), F.col("end").alias("next"), F.col("depth").alias("more"), F.col("at_root").alias("last"))
+        jumped = written(far.join(further, ["scope", "end"], "left").select(
+            "scope", "id", "parent", F.coalesce("next", "end").alias("end"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("last", F.lit(True)).alias("at_root"),
+        ), "ends")
+        ends, far = ends.unionByName(jumped.where("at_root")), jumped.where("not at_root")
     own_lines = F.filter(F.split("text", "\n"), lambda line: ~line.rlike(MARKS))
-    return rows.join(replies, ["scope", "id"], "left").join(ends, ["scope", "id"], "left").select(
+    return rows.join(ends, ["scope", "id"], "left").select(
         F.col("id").alias(id_col), F.col("scope").alias(scope_col), F.col("parent").alias("parent_id"),
         F.coalesce("end", "id").alias("root_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         F.trim(F.array_join(own_lines, "\n")).alias(text_col),
