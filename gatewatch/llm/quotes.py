@@ -38,10 +38,10 @@ def linked_conversations(messages: DataFrame, id_col: str = "message_id", text_c
     parents. The lines with the fewest marks that such a message wrote decide, so a reply to a missing message follows
     what that one quoted. Of several messages, the one with most of these lines is the parent, then the latest.
     A line that several of them wrote belongs to the first. Messages that quote nothing known start a
-    conversation. Null texts stay null. A repeated id is one message, and its smallest text is used. Rows with a null id
-    or scope link with nothing.
+    conversation. Null texts stay null. Identical rows are merged. Different texts with one id are versions of a message:
+    each has its row, and the quotes of all of them decide their common place. Rows with a null id or scope link with nothing.
     """
-    rows = messages.groupBy(F.col(scope_col).alias("scope"), F.col(id_col).alias("id")).agg(F.min(text_col).alias("text"))
+    rows = messages.select(F.col(scope_col).alias("scope"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).distinct()
     rows = written(rows.withColumn("text", F.regexp_replace("text", INTRODUCTION, "")), "messages")
     lines = rows.select("scope", "id", F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.where(F.regexp_replace("line", r"[\s>]", "") != "").withColumn("level", quote_level(F.col("line")))

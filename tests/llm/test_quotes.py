@@ -23,3 +23,12 @@ def test_replies_to_a_missing_message_follow_its_quotes(spark):
 def test_long_conversations_reach_their_first_message(spark):
     chain = [(0, "line 0"), *((i, f"> line {i - 1}\nline {i}") for i in range(1, 14))]
     assert links(spark, *chain) == {i: (i - 1 if i else None, 0, i) for i in range(14)}
+
+
+def test_different_texts_with_one_id_all_stay(spark):
+    rows = [(1, 1, "First."), (1, 2, "> First.\nYes."), (1, 2, "> First.\nYes."), (1, 2, "> First.\nNo."), (1, 3, "> No.\nWhy?")]
+    got = linked_conversations(spark.createDataFrame(rows, "list_id long, message_id long, text string"))
+    assert sorted((r.message_id, r.parent_id, r.depth, r.text) for r in got.orderBy("message_id", "text").collect() if r.parent_id) == [
+        (2, 1, 1, "No."), (2, 1, 1, "Yes."), (3, 2, 2, "Why?"),
+    ]
+    assert got.count() == 4
