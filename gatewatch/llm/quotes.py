@@ -35,9 +35,10 @@ def linked_conversations(messages: DataFrame, id_col: str = "message_id", text_c
     the one that it replies to.
 
     Ids grow with time, and only earlier messages of the same scope (a mailing list or channel) can be
-    parents. The lines with the fewest marks that such a message wrote decide, so a reply to a missing message follows
+    parents. Lines that a single message wrote decide before shared ones, such as signatures, which count for the first
+    that wrote them. Of these, the lines with the fewest marks decide, so a reply to a missing message follows
     what that one quoted. Of several messages, the one with most of these lines is the parent, then the latest.
-    A line that several of them wrote belongs to the first. Messages that quote nothing known start a
+    Messages that quote nothing known start a
     conversation. Null texts stay null. Identical rows are merged. Different texts with one id are versions of a message:
     each has its row, and the quotes of all of them decide their common place. Rows with a null id or scope link with nothing.
     """
@@ -47,10 +48,12 @@ def linked_conversations(messages: DataFrame, id_col: str = "message_id", text_c
     lines = lines.where(F.regexp_replace("line", r"[\s>]", "") != "").withColumn("level", quote_level(F.col("line")))
     lines = lines.select("scope", "id", "level", passage_key(F.col("line")).alias("passage"))
 
-    wrote = lines.where("level = 0").groupBy("scope", "passage").agg(F.min("id").alias("parent"))
+    wrote = lines.where("level = 0").groupBy("scope", "passage").agg(
+        F.min("id").alias("parent"), (F.min("id") == F.max("id")).alias("single"),
+    )
     quoted = lines.where("level > 0").join(wrote, ["scope", "passage"]).where("parent < id")
-    votes = quoted.groupBy("scope", "id", "level", "parent").agg(F.count("*").alias("n"))
-    best = F.max(F.struct(-F.col("level"), "n", "parent"))
+    votes = quoted.groupBy("scope", "id", "single", "level", "parent").agg(F.count("*").alias("n"))
+    best = F.max(F.struct("single", -F.col("level"), "n", "parent"))
     replies = written(votes.groupBy("scope", "id").agg(best.parent.alias("parent")), "replies")
 
     # Each turn doubles how far a message sees towards the root. Those that see it take no further part.

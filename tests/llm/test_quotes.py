@@ -32,3 +32,16 @@ def test_different_texts_with_one_id_all_stay(spark):
         (2, 1, 1, "No."), (2, 1, 1, "Yes."), (3, 2, 2, "Why?"),
     ]
     assert got.count() == 4
+
+
+def test_signatures_do_not_decide_the_parent(spark):
+    signature = "Kim Example\nExample Works\nRoom 12"
+    quoted = "> " + signature.replace("\n", "\n> ")
+    got = links(
+        spark,
+        (1, f"The lift is out of order.\n{signature}"),
+        (2, f"Lunch is at noon.\n{signature}"),
+        (3, f"> Lunch is at noon.\n{quoted}\nI will be there."),
+        (4, f"{quoted}\nWho is this?"),
+    )
+    assert got == {1: (None, 1, 0), 2: (None, 2, 0), 3: (2, 2, 1), 4: (1, 1, 1)}
