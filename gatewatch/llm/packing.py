@@ -33,7 +33,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 def byte_level_encoder(tokenizer_file: str):
     """An encoder for a byte-level BPE vocabulary in a ``tokenizers`` JSON file.
 
-    tiktoken gives the same ids several times faster. Special tokens in a text are ordinary text.
+    tiktoken gives the same ids several times faster. A special token that a text spells out gets its own id.
     """
     import tiktoken
 
@@ -42,9 +42,9 @@ def byte_level_encoder(tokenizer_file: str):
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in plain}
     letters |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in set(plain))}
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     ranks = {bytes(letters[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
@@ -61,7 +61,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         for batch in batches:
             rows, size = [], 0
             for doc, text in zip(batch["id"], batch["text"], strict=True):
-                ids = np.array([*encoder.encode_ordinary(text or ""), END], "<u4")
+                ids = np.array([*encoder.encode(text or "", allowed_special="all"), END], "<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0

@@ -54,8 +54,7 @@ def test_packed_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
     reader = Tokenizer.from_file(TOKENIZER)
-    reader.encode_special_tokens = True
-    texts = [None, "", "<|endoftext|> a", "naïve 漢字 \n\n x", "long words " * 700, "dup", "dup"] + [f"doc {i} " * i for i in range(60)]
+    texts = [None, "", "<|endoftext|> a", "x  <|endoftext|>\n<|endoftext|><|endof", "naïve 漢字 \n\n x", "long words " * 700, "dup", "dup"] + [f"doc {i} " * i for i in range(60)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length long")
     got = packing.packed_documents(docs, TOKENIZER, 256).toPandas()
     for i, text in enumerate(texts):
