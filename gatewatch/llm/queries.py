@@ -7,15 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatewatch.llm import language, packing
+from gatewatch.llm import language, packing, toxicity
 from gatewatch.llm.exact import exact_duplicates
 from gatewatch.llm.mixing import mix_sources
 from gatewatch.llm.near import near_duplicates
+from gatewatch.llm.phrases import collocations
 from gatewatch.llm.repeats import remove_repeats
 from gatewatch.llm.tables import corpus_table
 from gatewatch.llm.urls import judge_urls
 from gatewatch.llm.vectors import similar_vectors
 from gatewatch.llm.warc import archived
+from gatewatch.llm.whitening import whiten
 from gatewatch.session import written
 
 
@@ -79,3 +81,26 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.col("n_bytes") - F.octet_length("kept")
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in their eight leading principal components, each of variance 1.
+
+    ``deviation`` is null where it does not fit in 64 bits; ``exact_deviation`` always holds it.
+    """
+    rows = whiten(corpus_table(spark, tables_dir, "embeddings"))
+    narrow = F.col("deviation").try_cast("bigint")
+    return rows.withColumns({"exact_deviation": F.col("deviation"), "deviation": narrow})
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that never saw the labels of the held-out fifth."""
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = corpus_table(spark, tables_dir, "labels").where(~language.held_out()).select("doc_id", "toxic")
+    scores = toxicity.score(docs, toxicity.fit(docs.join(labels, "doc_id")))
+    return scores.select("doc_id", language.held_out().alias("held_out"), "score", "predicted")
+
+
+def corpus_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations(corpus_table(spark, tables_dir, "documents"))
