@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gatewatch.llm import language, toxicity
 
@@ -50,5 +51,5 @@ def test_held_out_english_documents_are_told_apart(spark, data_dir):
     read = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.1", f"{name}.parquet"))
     docs = read("documents").join(read("labels").select("doc_id", "toxic"), "doc_id")
     scores = toxicity.score(docs, toxicity.fit(docs.where(~language.held_out()))).join(docs, "doc_id")
-    rows = scores.where(language.held_out() & (docs.lang == "en")).select("toxic", "predicted").collect()
+    rows = scores.where(language.held_out() & (F.col("lang") == "en")).select("toxic", "predicted").collect()
     assert len(rows) > 300 and np.mean([r.toxic == r.predicted for r in rows]) > 0.99
