@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gatewatch.session import written
 
 CHUNK_BYTES = 8 << 20
+PIECE_BYTES = 1 << 20  # text that is split into words at a time
 SIDE = 1024  # words along each side of a tile
 DENSE = SIDE * SIDE // 16  # pairs from which a tile is counted by address
 
@@ -27,29 +28,43 @@ UPPER = bytes(range(65, 91))
 FOLD = bytes.maketrans(UPPER + b"\t" + BREAKS, UPPER.lower() + b" " + b"\n" * len(BREAKS))
 
 
-def chunks_of(data: bytes) -> Iterator[bytes]:
-    """Cut folded text at line breaks into runs of a few megabytes."""
+def chunks_of(data: bytes, size: int) -> Iterator[bytes]:
+    """Cut folded text at the first line break after every ``size`` bytes."""
     start = 0
     while start < len(data):
-        end = data.find(b"\n", start + CHUNK_BYTES)
+        end = data.find(b"\n", start + size)
         end = len(data) if end < 0 else end
         yield data[start:end]
         start = end
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their lowest bytes first, then the second ones and so on; small numbers compress well like this."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 def numbered_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The different words of each chunk with their counts, and the chunk as numbers of its words; -1 is a break."""
+    """The different words of each chunk by falling count, and the chunk as numbers of its words; -1 is a break."""
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            for chunk in chunks_of(b"\n".join(t.encode() for t in texts).translate(FOLD)):
-                parts = np.array([b"\n", *chunk.replace(b"\n", b" \n ").split(b" ")], dtype=object)
-                number, words = pd.factorize(parts)
-                number = number[parts != b""]
-                spoken = [w != b"" and w != b"\n" for w in words]
-                place = np.where(spoken, np.cumsum(spoken) - 1, -1)
-                symbols = place[number].astype(np.int32)
-                counts = np.bincount(symbols[symbols >= 0], minlength=sum(spoken))
-                yield pd.DataFrame({"lang": [lang], "words": [[w.decode() for w in words[spoken]]], "counts": [counts], "symbols": [symbols.tobytes()]})
+            for chunk in chunks_of(b"\n".join(t.encode() for t in texts).translate(FOLD), CHUNK_BYTES):
+                known = {b"": 0, b"\n": 1}
+                parts = []
+                for piece in chunks_of(chunk, PIECE_BYTES):
+                    number, words = pd.factorize(np.array([b"\n", *piece.replace(b"\n", b" \n ").split(b" ")], dtype=object))
+                    number = np.array([known.setdefault(w, len(known)) for w in words])[number]
+                    parts.append(number[number > 0])
+                number = np.concatenate(parts)
+                counts = np.bincount(number, minlength=len(known))[2:]
+                order = np.argsort(-counts, kind="stable")
+                place = np.full(len(known), -1)
+                place[order + 2] = np.arange(len(order))
+                words = [*known][2:]
+                yield pd.DataFrame({"lang": [lang], "words": [[words[i].decode() for i in order]], "counts": [counts[order]], "symbols": [packed(place[number])]})
 
 
 def tile_counts(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +91,7 @@ def counted(chunk: int, symbols: np.ndarray) -> pd.DataFrame:
     both = (symbols[:-1] > 0) & (symbols[1:] > 0)
     key, n = tile_counts(local[:-1][both], local[1:][both], len(ids))
     left, right = (ids[key // len(ids)], ids[key % len(ids)]) if len(key) else (key, key)
-    return pd.DataFrame({"chunk": [chunk], "symbols": [symbols.tobytes()], "left": [left], "right": [right], "n": [n]})
+    return pd.DataFrame({"chunk": [chunk], "symbols": [packed(symbols)], "left": [left], "right": [right], "n": [n]})
 
 
 COUNTED = "chunk long, symbols binary, left array<long>, right array<long>, n array<long>"
@@ -89,14 +104,14 @@ def ranked_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rank = np.zeros(row.size + 1, np.int64)
             if row.place is not None:
                 rank[row.place] = row.id
-            yield counted(row.chunk, rank[np.frombuffer(row.symbols, np.int32)])
+            yield counted(row.chunk, rank[unpacked(row.symbols)])
 
 
 def ranked_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace the pairs of neighbours in each chunk by their ranks and count the pairs of those."""
     for batch in batches:
         for row in batch.itertuples():
-            symbols = np.frombuffer(row.symbols, np.int64)
+            symbols = unpacked(row.symbols)
             ids, local = np.unique(symbols, return_inverse=True)
             known = np.searchsorted(ids, row.left) * len(ids) + np.searchsorted(ids, row.right)
             order = np.argsort(known)

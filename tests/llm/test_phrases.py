@@ -63,7 +63,11 @@ def test_scores_are_exact_for_very_large_counts(spark):
     assert phrases.scored(table, 2).first().score == 10**6 * a * a // (left * right)
 
 
-def test_long_runs_are_cut_at_breaks(monkeypatch):
-    monkeypatch.setattr(phrases, "CHUNK_BYTES", 5)
-    pieces = list(phrases.chunks_of(b"one two\nthree\nfour five six\n"))
+def test_long_runs_are_cut_at_breaks():
+    pieces = list(phrases.chunks_of(b"one two\nthree\nfour five six\n", 5))
     assert b"".join(pieces) == b"one two\nthree\nfour five six\n" and len(pieces) == 4
+
+
+def test_packed_numbers_come_back():
+    numbers = np.array([0, -1, 5, 2**40])
+    assert phrases.unpacked(phrases.packed(numbers)).tolist() == numbers.tolist() and len(phrases.unpacked(b"")) == 0
