@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gatewatch.session import written
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 PIECE_BYTES = 1 << 20  # text that is split into words at a time
 SIDE = 1024  # words along each side of a tile
 DENSE = SIDE * SIDE // 16  # pairs from which a tile is counted by address
@@ -39,16 +39,20 @@ def chunks_of(data: bytes, size: int) -> Iterator[bytes]:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with their lowest bytes first, then the second ones and so on; small numbers compress well like this."""
-    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers from 0 on in as few bytes each as the largest needs, after a byte that tells how many. Bytes of equal weight lie together."""
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, : len(planes)] = planes.T
+    return numbers.view("<i8").ravel()
 
 
 def numbered_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The different words of each chunk by falling count, and the chunk as numbers of its words; -1 is a break."""
+    """The different words of each chunk by falling count, and the chunk as numbers of its words from 1; 0 is a break."""
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
             for chunk in chunks_of(b"\n".join(t.encode() for t in texts).translate(FOLD), CHUNK_BYTES):
@@ -61,8 +65,8 @@ def numbered_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 number = np.concatenate(parts)
                 counts = np.bincount(number, minlength=len(known))[2:]
                 order = np.argsort(-counts, kind="stable")
-                place = np.full(len(known), -1)
-                place[order + 2] = np.arange(len(order))
+                place = np.zeros(len(known), np.int64)
+                place[order + 2] = np.arange(1, len(order) + 1)
                 words = [*known][2:]
                 yield pd.DataFrame({"lang": [lang], "words": [[words[i].decode() for i in order]], "counts": [counts[order]], "symbols": [packed(place[number])]})
 
@@ -103,7 +107,7 @@ def ranked_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in batch.itertuples():
             rank = np.zeros(row.size + 1, np.int64)
             if row.place is not None:
-                rank[row.place] = row.id
+                rank[row.place + 1] = row.id
             yield counted(row.chunk, rank[unpacked(row.symbols)])
 
 

@@ -69,5 +69,5 @@ def test_long_runs_are_cut_at_breaks():
 
 
 def test_packed_numbers_come_back():
-    numbers = np.array([0, -1, 5, 2**40])
-    assert phrases.unpacked(phrases.packed(numbers)).tolist() == numbers.tolist() and len(phrases.unpacked(b"")) == 0
+    for numbers in ([], [0], [0, 255, 5], [0, 256], [3, 2**40]):
+        assert phrases.unpacked(phrases.packed(np.array(numbers, np.int64))).tolist() == numbers
