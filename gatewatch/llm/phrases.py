@@ -23,6 +23,8 @@ PIECE_BYTES = 1 << 20  # text that is split into words at a time
 SIDE = 1024  # words along each side of a tile
 DENSE = SIDE * SIDE // 16  # pairs from which a tile is counted by address
 
+FEW_PAIRS = 2_000_000  # up to 48 MB of pairs go to every executor; more are joined by a shuffle
+
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 UPPER = bytes(range(65, 91))
 FOLD = bytes.maketrans(UPPER + b"\t" + BREAKS, UPPER.lower() + b" " + b"\n" * len(BREAKS))
@@ -195,7 +197,9 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         parts = written(phrase_pairs(pairs, parts), "phrases")
         levels.append((length, parts))
         if length < longest:
-            ranks = found.join(pairs.select("left", "right", "id"), ["left", "right"]).groupBy("chunk").agg(F.collect_list(F.struct("left", "right", "id")).alias("m"))
+            known = pairs.select("left", "right", "id")
+            known = F.broadcast(known) if parts.count() <= FEW_PAIRS else known
+            ranks = found.join(known, ["left", "right"]).groupBy("chunk").agg(F.collect_list(F.struct("left", "right", "id")).alias("m"))
             chunks = chunks.select("chunk", "symbols").join(ranks, "chunk").select("chunk", "symbols", "m.left", "m.right", "m.id").mapInPandas(ranked_pairs, COUNTED)
 
     result = None
