@@ -11,11 +11,14 @@ distinct counts are spread over the shuffle by value, not by IP.
 Window totals are derived from the per-IP aggregate and joined back; they
 have one row per window, and adaptive execution broadcasts them from their
 measured size.
+
+The gateway, login and media profiles also take events that were counted
+beforehand: a row with an ``events`` column stands for so many equal events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -29,6 +32,14 @@ def windowed(events: DataFrame, seconds: int) -> DataFrame:
     return events.withColumn("window_start", floor_window(F.col("event_time"), seconds))
 
 
+def _total(events: DataFrame, flag: Column | str | None = None) -> Column:
+    """How many events there are, or those with ``flag``; rows with an ``events`` column stand for so many equal events."""
+    if "events" not in events.columns:
+        return F.count("*") if flag is None else F.count_if(flag)
+    flag = F.col(flag) if isinstance(flag, str) else flag
+    return F.sum("events") if flag is None else F.coalesce(F.sum(F.when(flag, F.col("events"))), F.lit(0))
+
+
 def _active(df: DataFrame, min_requests: int) -> DataFrame:
     return df.where(F.col("requests") > min_requests)
 
@@ -74,10 +85,10 @@ def gateway_profile(gateway_events: DataFrame, pool: DataFrame, seconds: int = c
     """
     ev = windowed(gateway_events, seconds)
     per_ip = ev.groupBy("window_start", "ip").agg(
-        F.count("*").alias("requests"),
+        _total(ev).alias("requests"),
         F.count_distinct("api").alias("api_count"),
-        F.count_if("is_sensitive").alias("sensitive_count"),
-        F.count_if("is_login").alias("login_count"),
+        _total(ev, "is_sensitive").alias("sensitive_count"),
+        _total(ev, "is_login").alias("login_count"),
         F.count_distinct("uid").alias("uid_count"),
         F.count_distinct("udid").alias("udid_count"),
         F.count_distinct("device").alias("device_count"),
@@ -103,8 +114,8 @@ def login_profile(login_events: DataFrame, seconds: int = config.SLOW_WINDOW_SEC
     """Attempts, successes (status exactly ``200``), failures and failure rate per IP."""
     ev = windowed(login_events, seconds)
     agg = ev.groupBy("window_start", "ip").agg(
-        F.count("*").alias("requests"),
-        F.count_if(F.col("status") == "200").alias("successes"),
+        _total(ev).alias("requests"),
+        _total(ev, F.col("status") == "200").alias("successes"),
         F.bool_or("allowlisted").alias("allowlisted"),
     )
     failures = F.col("requests") - F.col("successes")
@@ -119,9 +130,9 @@ def media_profile(media_events: DataFrame, seconds: int = config.SLOW_WINDOW_SEC
     """Profiles of active media IPs for the media block rules."""
     ev = windowed(media_events, seconds)
     per_ip = ev.groupBy("window_start", "ip").agg(
-        F.count("*").alias("requests"),
+        _total(ev).alias("requests"),
         F.count_distinct("api").alias("api_count"),
-        F.count_if("is_sensitive").alias("sensitive_count"),
+        _total(ev, "is_sensitive").alias("sensitive_count"),
         F.count_distinct("uid").alias("uid_count"),
         F.count_distinct("udid").alias("udid_count"),
         F.count_distinct("device").alias("device_count"),

@@ -6,11 +6,18 @@ rows that become expressions in the plan, so they are read on the driver
 when a plan is built. Profile rows never leave the executors; the rule
 texts are compiled into one ``coalesce(when(...), ...)`` column that Spark
 evaluates with code generation, first true rule winning.
+
+A rule never stops a job. What it cannot compute for a row, such as a
+division by zero or a text read as a number, is null, and null counts as
+false. Whole numbers that overflow wrap around. Rules that fail on made-up
+rows as well are not applied at all.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -53,19 +60,54 @@ class Rule:
     predicate: str
 
 
+# Two made-up values of each profile column type, on which every rule is tried before use.
+TRIAL_VALUES = {
+    "timestamp_ntz": ("timestamp_ntz'2000-01-01 00:00:00'", "timestamp_ntz'2000-01-01 12:00:30'"),
+    "string": ("''", "'192.0.2.1'"),
+    "bigint": ("0L", "7L"),
+    "double": ("0D", "50D"),
+    "boolean": ("false", "true"),
+}
+
+
+@contextmanager
+def failures_as_null(spark: SparkSession) -> Iterator[None]:
+    """Expressions that are resolved in this context give null where they would otherwise fail on a row.
+
+    Spark fixes this when it resolves an expression, so the data frame has to be built inside.
+    """
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def trial_profiles(spark: SparkSession, topic: str) -> DataFrame:
+    """Two made-up profile rows of a topic, the first with zeros and empty texts."""
+    columns = [c.strip().split() for c in PROFILE_SCHEMAS[topic].split(",")]
+    rows = ", ".join("(" + ", ".join(TRIAL_VALUES[kind][i] for _, kind in columns) + ")" for i in (0, 1))
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS t({', '.join(name for name, _ in columns)})")
+
+
 def predicate_is_valid(spark: SparkSession, topic: str, predicate: str) -> bool:
-    """True when ``predicate`` is a boolean expression over one row of the topic's profile columns."""
+    """True when ``predicate`` is a boolean expression over one row of the topic's profile columns that can be computed."""
     if topic not in PROFILE_SCHEMAS or predicate is None:
         return False
     if re.search(r"\bselect\b", re.sub(QUOTED, "", predicate), re.IGNORECASE):
         return False
-    empty = spark.createDataFrame([], PROFILE_SCHEMAS[topic])
+    trial = trial_profiles(spark, topic)
     try:
-        field = empty.select(F.expr(predicate).alias("p")).schema["p"]
-        empty.where(F.expr(predicate)).schema  # a filter takes no aggregate, window or generator
+        with failures_as_null(spark):
+            field = trial.select(F.expr(predicate).alias("p")).schema["p"]
+            tried = trial.where(F.expr(predicate))  # a filter takes no aggregate, window or generator
+        if isinstance(field.dataType, (T.BooleanType, T.NullType)):
+            tried.collect()
+            return True
     except Exception:
-        return False
-    return isinstance(field.dataType, (T.BooleanType, T.NullType))
+        pass
+    return False
 
 
 def rule_is_valid(spark: SparkSession, rule: Rule) -> bool:
@@ -125,9 +167,7 @@ def first_match(rules: list[Rule]) -> Column:
 def apply_rules(profiles: DataFrame, rules: list[Rule], window_seconds: int, action: str,
                 skip_allowlisted: bool = True) -> DataFrame:
     """Hits of ordered rules over profiles: one row per matched (window_start, ip)."""
-    matched = profiles.where(~F.col("allowlisted")) if skip_allowlisted else profiles
-    hits = matched.withColumn("rule", first_match(rules)).where(F.col("rule").isNotNull())
-    return hits.select(
+    return matched_profiles(profiles, rules, skip_allowlisted).select(
         F.lit(window_seconds).cast("int").alias("window_seconds"), "window_start", "ip",
         F.lit(action).alias("action"), "rule",
     )
@@ -136,7 +176,9 @@ def apply_rules(profiles: DataFrame, rules: list[Rule], window_seconds: int, act
 def matched_profiles(profiles: DataFrame, rules: list[Rule], skip_allowlisted: bool = True) -> DataFrame:
     """Profiles that some rule matches, with the ``rule`` column added."""
     matched = profiles.where(~F.col("allowlisted")) if skip_allowlisted else profiles
-    return matched.withColumn("rule", first_match(rules)).where(F.col("rule").isNotNull())
+    with failures_as_null(profiles.sparkSession):
+        judged = matched.withColumn("rule", first_match(rules))
+    return judged.where(F.col("rule").isNotNull())
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Inputs that ordinary data lacks: unusable rules, empty results, reruns, clock changes and near-mean rows."""
 
 import os
-import shutil
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -67,7 +66,10 @@ def test_every_training_row_can_reach_a_tree(spark):
 
 def test_a_rerun_with_stricter_or_no_rules_leaves_no_old_incident(spark, data_dir, tmp_path):
     source, tables, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "tables"), str(tmp_path / "out")
-    shutil.copytree(source, tables, ignore=shutil.ignore_patterns("detection_rules*"), copy_function=os.symlink)
+    os.mkdir(tables)
+    for name in os.listdir(source):
+        if not name.startswith("detection_rules"):
+            os.symlink(os.path.join(source, name), os.path.join(tables, name))
     seen = []
     for predicates in (["requests > 5"], ["requests > 40"], []):
         rows = [(config.GATEWAY, "block", None, 1, p) for p in predicates]
