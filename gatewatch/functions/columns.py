@@ -92,3 +92,17 @@ def pct(n: Column, d: Column) -> Column:
     d = d.cast("long")
     exact = F.floor((F.lit(20000) * n + d) / (F.lit(2) * d)) / F.lit(100.0)
     return F.when((n == 0) | (d == 0) | n.isNull() | d.isNull(), F.lit(0.0)).otherwise(exact).cast("double")
+
+
+def whole_json(text: Column) -> Column:
+    """``text`` parsed as one JSON document, followed by its length, in an array; see :func:`is_json_object`.
+
+    The parser stops after the first value. The length behind it shows whether that value was the whole text.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
+
+
+def is_json_object(parsed: Column, text: Column) -> Column:
+    """Whether ``text``, parsed by :func:`whole_json`, is a JSON object and nothing else."""
+    alone = (F.try_variant_get(parsed, "$[1]", "long") == F.length(text)) & F.variant_get(parsed, "$[2]", "variant").isNull()
+    return F.coalesce(alone & text.rlike(r"^\s*\{"), F.lit(False))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gatewatch.functions.columns import is_json_object, whole_json
+
 _REPLACEMENT_CHAR = "�"
 _ENCODED_REPLACEMENT = "(?i)%EF%BF%BD"
 
@@ -72,11 +74,11 @@ def _last_wins(entries: Column) -> Column:
 def _has_bad_utf8(raw: Column, decoded: Column) -> Column:
     """True when percent escapes did not decode to valid UTF-8.
 
-    The JVM decoder substitutes U+FFFD for malformed byte sequences, so a
-    replacement character that the raw text neither contains nor encodes
-    marks bad input.
+    The JVM decoder puts U+FFFD in the place of malformed bytes, so input is bad
+    if there are more of them than the raw text contains or encodes.
     """
-    return decoded.contains(_REPLACEMENT_CHAR) & ~raw.contains(_REPLACEMENT_CHAR) & ~raw.rlike(_ENCODED_REPLACEMENT)
+    own = F.regexp_count(raw, F.lit(f"{_REPLACEMENT_CHAR}|{_ENCODED_REPLACEMENT}"))
+    return decoded.contains(_REPLACEMENT_CHAR) & (F.regexp_count(decoded, F.lit(_REPLACEMENT_CHAR)) > own)
 
 
 def query_entries(raw: Column) -> Column:
@@ -113,8 +115,7 @@ def media_map(entries: Column) -> Column:
     """
     json_pieces = F.filter(entries, lambda e: e["k"] == "parameters")
     text = F.try_element_at(json_pieces, F.lit(1))["v"]
-    parsed = F.try_parse_json(text)
-    is_object = parsed.isNotNull() & text.rlike(r"^\s*\{")
+    is_object = is_json_object(whole_json(text), text)
     as_text = F.from_json(text, "map<string,string>")
     replaced = F.when(is_object, F.coalesce(as_text, _empty_map())).otherwise(_empty_map())
     return (

@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatewatch import config
-from gatewatch.functions.columns import agent_tokens, epoch_seconds_local, parse_local_time, strip_ws
+from gatewatch.functions.columns import (
+    agent_tokens,
+    epoch_seconds_local,
+    is_json_object,
+    parse_local_time,
+    strip_ws,
+    whole_json,
+)
 from gatewatch.functions.params import media_map, query_entries, query_map
 from gatewatch.sources.logs import POSITION
 
@@ -52,15 +59,15 @@ def classify_records(records: DataFrame) -> DataFrame:
     accepted record.
     """
     value = F.col("value")
-    env = F.try_parse_json(value)
+    env = whole_json(value)
     blank = value.isNull() | (strip_ws(value) == "")
-    is_object = env.isNotNull() & value.rlike(r"^\s*\{")
-    env_type = F.try_variant_get(env, "$.type", "string")
+    is_object = is_json_object(env, value)
+    env_type = F.try_variant_get(env, "$[0].type", "string")
     known_type = env_type.isin(*config.TOPICS)
-    message_node = F.variant_get(env, "$.message", "variant")
+    message_node = F.variant_get(env, "$[0].message", "variant")
     has_message = F.coalesce(F.schema_of_variant(message_node) == "STRING", F.lit(False))
-    message = F.when(has_message, F.variant_get(env, "$.message", "string"))
-    shipped_at = F.try_to_timestamp(F.try_variant_get(env, "$['@timestamp']", "string"), F.lit(_SHIPPED_FORMAT))
+    message = F.when(has_message, F.variant_get(env, "$[0].message", "string"))
+    shipped_at = F.try_to_timestamp(F.try_variant_get(env, "$[0]['@timestamp']", "string"), F.lit(_SHIPPED_FORMAT))
 
     df = _compute_once(
         records,

@@ -239,9 +239,13 @@ def top_talkers(gateway_events: DataFrame, seconds: int = config.FEATURE_WINDOW_
 SKETCH_BITS = 14
 
 
-def _approx(col, bits: int) -> F.Column:
-    """Distinct values by a sketch that starts small and grows with what it has seen."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, bits)), F.lit(0))
+def _approx(col: Column | str, bits: int) -> Column:
+    """Distinct values by a sketch that starts small and grows with what it has seen; null is no value.
+
+    Sketches skip empty texts, so each value gets a letter in front.
+    """
+    value = F.concat(F.lit("v"), F.col(col) if isinstance(col, str) else col)
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, bits)), F.lit(0))
 
 
 def approx_gateway_profile(gateway_events: DataFrame, seconds: int = config.SLOW_WINDOW_SECONDS,
