@@ -9,6 +9,7 @@ documents of the rest and pack again.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -26,6 +27,7 @@ ROUNDS = 4
 END = 0
 
 # How byte-level BPE vocabularies split text before merging.
+LONG_SPACE = re.compile(r"\s{500}")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -47,6 +49,21 @@ def byte_level_encoder(tokenizer_file: str):
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def plain_reader(tokenizer_file: str):
+    """The slower ``tokenizers`` reader of the same file."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
+def token_ids(text: str, tokenizer_file: str) -> list[int]:
+    """The ids of a whole text. Very long runs of white space exceed what tiktoken's splitting can take, so the plain reader gets those texts."""
+    if LONG_SPACE.search(text):
+        return plain_reader(tokenizer_file).encode(text, add_special_tokens=False).ids
+    return byte_level_encoder(tokenizer_file).encode(text, allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize whole texts, end each with id 0, and cut those longer than ``capacity``.
@@ -57,11 +74,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_level_encoder(tokenizer_file)
         for batch in batches:
             rows, size = [], 0
             for doc, text in zip(batch["id"], batch["text"], strict=True):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), END], "<u4")
+                ids = np.array([*token_ids(text or "", tokenizer_file), END], "<u4")
                 first = (len(ids) - 1) % capacity + 1
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0

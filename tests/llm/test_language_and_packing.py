@@ -67,3 +67,11 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert (got.offset == by.cumsum() - got.length).all() and by.sum().max() <= 256
     assert by.ngroups <= -(-got.length.sum() // 256) + 1
     assert packing.packed_documents(docs.limit(0), TOKENIZER).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the vocabulary files that TOKENIZER_DIR names")
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000, "x" + " " * 499 + "\n y", "\t \n" * 400 + "<|endoftext|>"])
+def test_long_white_space_gives_the_ids_of_the_plain_reader(text):
+    from tokenizers import Tokenizer
+
+    assert packing.token_ids(text, TOKENIZER) == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
