@@ -24,6 +24,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 16
 BAND_SIZE = 5
+COMPANY = 4096  # a leader's text is sent once for so much company
 USUAL = 4  # a shingle is usual in a group if more than one in so many of its documents have it
 BATCH_BYTES = 1 << 22
 
@@ -126,12 +127,12 @@ def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray,
 
 
 def in_batches(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Encoded texts in runs of a few megabytes and an even number, each with the place of its first text."""
+    """Encoded texts in runs of a few megabytes, each with the place of its first text."""
     run, size, start = [], 0, 0
     for i, text in enumerate(texts):
         run.append((text or "").encode())
         size += len(run[-1])
-        if size >= BATCH_BYTES and len(run) % 2 == 0:
+        if size >= BATCH_BYTES:
             yield start, run
             run, size, start = [], 0, i + 1
     if run:
@@ -157,39 +158,51 @@ def band_keys(docs: DataFrame, bands: int = BANDS, band_size: int = BAND_SIZE, w
     return docs.mapInPandas(sketch, "id long, bands array<long>")
 
 
-def overlaps(texts: list[bytes], words: int) -> pd.DataFrame:
-    """Compare the first and second text, the third and fourth, and so on, by their distinct shingles.
+def overlaps(texts: list[bytes], leader: np.ndarray, words: int) -> pd.DataFrame:
+    """Compare each text with the one at its place in ``leader``, by their distinct shingles. Leaders stand before their followers and name themselves.
 
-    Gives the number of each (``size_a``, ``size_b``), of those in both (``common``), and those that only the second has (``added``).
+    Gives the number of shingles of the leader (``size_a``) and of the text (``size_b``), of those in both (``common``), and those that
+    only the text has (``added``).
     """
-    n = len(texts) // 2
     owner, element = shingles(texts, words)
-    order = np.lexsort([owner, element, owner // 2])
+    order = np.lexsort([owner, element, leader[owner]])
     owner, element = owner[order], element[order]
     new = np.r_[True, (np.diff(owner) != 0) | (element[1:] != element[:-1])][: len(owner)]
     owner, element = owner[new], element[new]
-    size = np.bincount(owner, minlength=2 * n).reshape(n, 2)
-    both = np.r_[False, (owner[1:] // 2 == owner[:-1] // 2) & (element[1:] == element[:-1])][: len(owner)]
-    common = np.bincount(owner[both] // 2, minlength=n)
-    alone = (owner % 2 == 1) & ~both
-    count = np.bincount(owner[alone] // 2, minlength=n)
-    added = np.split(element[alone].view(np.int64), np.cumsum(count))[:n]
-    return pd.DataFrame({"common": common, "size_a": size[:, 0], "size_b": size[:, 1], "added": added})
+    group = leader[owner]
+    start = np.r_[True, (np.diff(group) != 0) | (element[1:] != element[:-1])][: len(owner)]
+    led = owner[start][np.cumsum(start) - 1] == group  # a leader is the first that has a shingle, if it has it
+    size = np.bincount(owner, minlength=len(texts))
+    common = np.bincount(owner[led], minlength=len(texts))
+    alone = np.argsort(owner[~led], kind="stable")
+    added = np.split(element[~led][alone].view(np.int64), np.cumsum(size - common))[: len(texts)]
+    return pd.DataFrame({"common": common, "size_a": size[leader], "size_b": size, "added": added})
 
 
 def pair_overlaps(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
-    """Add the columns of ``overlaps`` to pairs of ids ``a`` and ``b``; ``added`` is left empty where ``more`` is false."""
+    """Add the columns of ``overlaps`` to pairs of ids ``a`` and ``b``; ``added`` is left empty where ``more`` is false.
+
+    All pairs with one ``a`` and one ``part`` are compared in one task, which gets the text of ``a`` once.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = b""  # the leader that the rows before ended with
         for batch in batches:
-            for start, run in in_batches(batch[["text_a", "text_b"]].stack()):
-                rows = batch.iloc[start // 2 : (start + len(run)) // 2].drop(columns=["text_a", "text_b"]).reset_index(drop=True)
-                found = overlaps(run, words)
+            for start, run in in_batches(batch["text"]):
+                rows = batch.iloc[start : start + len(run)].drop(columns="text").reset_index(drop=True)
+                leads = (rows["a"] == rows["b"]).to_numpy()
+                leader = np.maximum.accumulate(np.r_[0, np.where(leads, np.arange(1, len(run) + 1), 0)])
+                run = [last, *run]
+                found = overlaps(run, leader, words).iloc[1:].reset_index(drop=True)
                 found["added"] = found["added"].where(rows["more"], None)
-                yield pd.concat([rows, found], axis=1)
+                last = run[leader[-1]]
+                yield pd.concat([rows, found], axis=1)[~leads]
 
-    sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return sides.mapInPandas(compare, with_fields(sides.drop("text_a", "text_b").schema, "common long, size_a long, size_b long, added array<long>"))
+    others = [F.first(c).alias(c) for c in pairs.columns if c not in ("a", "b", "part")]
+    leaders = pairs.groupBy("a", "part").agg(F.first("a").alias("b"), *others)
+    sides = pairs.unionByName(leaders).join(texts.toDF("b", "text"), "b")
+    sides = sides.repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
+    return sides.mapInPandas(compare, with_fields(sides.drop("text").schema, "common long, size_a long, size_b long, added array<long>"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -219,19 +232,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     company = F.sum("n").over(Window.partitionBy("id"))
     members = members.join(shared, "bucket").select("bucket", "id", F.col("id").alias("class_id"), company.alias("company"))
     members = written(members, "buckets")
-    texts = rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    texts = written(texts, "bucket-texts")
+    company = written(members.select("id").distinct(), "bucket-ids")  # Spark knows the size of a written table, and can spare the texts a shuffle
+    texts = written(rows.join(company, "id", "left_semi").dropDuplicates(["id"]), "bucket-texts")
 
     links = None
     part = similarity / (1 + similarity)  # of the shingles of two similar documents, those that they share, at least
     while not members.isEmpty():
-        first = F.max_by(F.struct("id", "class_id"), F.struct("company", -F.col("id"))).alias("first")
+        first = F.max_by(F.struct("id", "class_id", "company"), F.struct("company", -F.col("id"))).alias("first")
         leaders = members.groupBy("bucket").agg(first, (F.count("*") > 2).alias("more"))
         met = members.join(leaders, "bucket").where(F.col("id") != F.col("first.id"))
         pairs = met.groupBy(F.col("first.id").alias("a"), F.col("id").alias("b")).agg(
-            F.min("first.class_id").alias("class_a"), F.min("class_id").alias("class_b"), F.max("company").alias("company"), F.max("more").alias("more")
+            F.min("first.class_id").alias("class_a"), F.min("class_id").alias("class_b"), F.max("company").alias("company"), F.max("more").alias("more"),
+            F.pmod(F.xxhash64(F.col("id")), F.ceil(F.max("first.company") / COMPANY)).alias("part"),
         )
-        pairs = written(pair_overlaps(pairs.where("more or class_a <> class_b"), texts, words), "overlaps")
+        pairs = written(pairs.where("more or class_a <> class_b"), "pairs")
+        pairs = written(pair_overlaps(pairs, texts, words), "overlaps")
         similar = F.col("common") >= part * (F.col("size_a") + F.col("size_b")) - 1e-6
         found = pairs.where(similar).select("a", "b")
         links = found if links is None else links.union(found)
@@ -256,7 +271,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     result = digests.join(firsts, "content").select("id", "first")
     if links is not None:
-        classes = connected_components(links).toDF("first", "new_class")
+        classes = connected_components(written(links, "links")).toDF("first", "new_class")
         result = result.join(classes, "first", "left")
         result = result.select("id", F.coalesce("new_class", "first").alias("first"))
     return result.select(F.col("id").alias(id_col), F.col("first").alias("class_id"), (F.col("id") == F.col("first")).alias("kept"))
