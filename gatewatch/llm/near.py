@@ -255,6 +255,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ends = F.min("class_id").alias("low"), F.max("class_id").alias("high")
         rest = rest.join(rest.groupBy("a").agg(*ends, F.count("*").alias("n")).where("low <> high").select("a", "n"), "a")
         rest = rest.select("a", "n", F.col("b").alias("id"), "class_id", "company", "common", F.col("size_b").alias("size"), "added", similar.alias("similar"))
+        rest = written(rest, "undecided")
+        if rest.isEmpty():
+            break
         each = rest.select("a", "n", "id", "class_id", "company", F.explode("added").alias("shingle"))
         counts = each.groupBy("a", "shingle").agg(*ends, (F.count("*") > F.first("n") / USUAL).alias("usual"), F.count("*").alias("m")).where("m > 1")
         each = each.join(counts, ["a", "shingle"])
