@@ -22,7 +22,6 @@ from gatewatch.session import written
 
 LENGTH = 50
 SAMPLE = 20
-BUCKET_BYTES = 32 << 20
 FACTORS = mixed(np.arange(101, 109, dtype=np.uint64)) | np.uint64(1)
 INVERSE = np.uint64(pow(int(ODD), -1, 2**64))
 
@@ -68,56 +67,36 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return owner[first], first, last, sample[first], text, whole
 
 
-def by_bucket(ids: np.ndarray, keys: np.ndarray, more: np.ndarray, buckets: int) -> pd.DataFrame:
-    """Pack entries into one row for each bucket of ``keys``."""
-    bucket = (keys % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    parts = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    packed = [(k, ids[p].tobytes(), keys[p].tobytes(), more[p].tobytes()) for k, p in enumerate(parts) if len(p)]
-    return pd.DataFrame(packed, columns=["bucket", "ids", "keys", "more"])
+def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Judge stretches that come sorted by sample, text and document.
 
-
-def by_document(ids: np.ndarray, keys: np.ndarray, kind: str) -> pd.DataFrame:
-    """Pack what was found out into one row for each document."""
-    order = np.argsort(ids, kind="stable")
-    own, start = np.unique(ids[order], return_index=True)
-    return pd.DataFrame({"id": own, "kind": kind, "keys": [p.tobytes() for p in np.split(keys[order], start[1:])][: len(own)]})
-
-
-def unpacked(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    read = lambda c, t: np.frombuffer(b"".join(group[c]), t)
-    return read("ids", np.int64), read("keys", np.uint64), read("more", np.uint64)
-
-
-def settle_stretches(group: pd.DataFrame) -> pd.DataFrame:
-    """Of equal stretches, those outside the first document are covered. The first is partly so, perhaps, if another
-    stretch has the same sample."""
-    ids, sample, text = unpacked(group)
-    order = np.lexsort([ids, text, sample])
-    ids, sample, text = ids[order], sample[order], text[order]
-    new_sample = np.r_[True, sample[1:] != sample[:-1]]
-    new_text = new_sample | np.r_[True, text[1:] != text[:-1]]
-    earliest = ids[new_text][np.cumsum(new_text) - 1]
-    kinds = np.bincount(np.cumsum(new_sample) - 1, new_text)[np.cumsum(new_sample) - 1]
-    covered, partly = ids > earliest, (ids == earliest) & (kinds > 1)
-    return pd.concat([by_document(ids[covered], text[covered], "covered"), by_document(ids[partly], text[partly], "partly")])
-
-
-def settle_suffixes(group: pd.DataFrame) -> pd.DataFrame:
-    """Suffixes whose first 50 bytes a smaller document holds too."""
-    ids, whole, _ = unpacked(group)
-    order = np.lexsort([ids, whole])
-    ids, whole = ids[order], whole[order]
-    new = np.r_[True, whole[1:] != whole[:-1]]
-    covered = ids > ids[new][np.cumsum(new) - 1]
-    return by_document(ids[covered], whole[covered], "suffix")
-
-
-def keys_of(packed: pd.Series) -> np.ndarray:
+    Of equal stretches, those outside the first document are covered. The first is partly so, perhaps, if another stretch has
+    the same sample. Only the first of the latest equal stretches is remembered, so a passage may occur any number of times.
+    """
+    last = np.empty((0, 3), np.int64)
+    for batch in filter(len, batches):
+        rows = np.concatenate([last, batch[["sample", "text", "id"]].to_numpy(np.int64)])
+        sample, text, ids = rows.T
+        new = np.r_[True, (sample[1:] != sample[:-1]) | (text[1:] != text[:-1])]
+        first = np.flatnonzero(new)
+        covered = np.flatnonzero(ids > ids[first][np.cumsum(new) - 1])
+        same = sample[first][1:] == sample[first][:-1]
+        partly = first[np.r_[False, same] | np.r_[same, False]]
+        last = rows[first[-1:]]
+        at = np.r_[covered, partly]
+        yield pd.DataFrame({"id": ids[at], "kind": ["covered"] * len(covered) + ["partly"] * len(partly), "key": text[at]})
+
+
+def settled(entries: DataFrame) -> DataFrame:
+    """The verdicts on all stretches; those with one sample meet in one task, in order."""
+    order = entries.repartition("sample").sortWithinPartitions("sample", "text", "id")
+    return order.mapInPandas(settle, "id long, kind string, key long")
+
+
+def keys_of(found: pd.Series) -> np.ndarray:
     """The keys of several documents as one array; each is mixed with the number of its document."""
-    found = [np.frombuffer(b"".join(parts), np.uint64) + np.uint64(i) * ODD for i, parts in enumerate(packed.map(lambda p: p if p is not None else []))]
-    return np.concatenate([*found, np.empty(0, np.uint64)])
+    keys = [np.asarray([] if own is None else own, np.int64).view(np.uint64) + np.uint64(i) * ODD for i, own in enumerate(found)]
+    return np.concatenate([*keys, np.empty(0, np.uint64)])
 
 
 def over_texts(handle: Callable[[pd.DataFrame, list[bytes]], pd.DataFrame]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -140,20 +119,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     a document stay. Null texts are empty. Ids are unique. Strings are compared by 64-bit hashes.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
-    entries, verdicts = "bucket long, ids binary, keys binary, more binary", "id long, kind string, keys binary"
+    entries = "sample long, text long, id long"
 
     def scan(part: pd.DataFrame, texts: list[bytes]) -> pd.DataFrame:
         owner, _, _, sample, text, _ = stretches(texts)
-        return by_bucket(part["id"].to_numpy(np.int64)[owner], sample, text, buckets)
+        return pd.DataFrame({"sample": sample.view(np.int64), "text": text.view(np.int64), "id": part["id"].to_numpy(np.int64)[owner]})
 
     def look_closer(part: pd.DataFrame, texts: list[bytes]) -> pd.DataFrame:
         owner, first, last, _, text, whole = stretches(texts)
         partly = np.isin(text + owner.astype(np.uint64) * ODD, keys_of(part["partly"]))
         at, of = places(first[partly], last[partly])
-        ids = part["id"].to_numpy(np.int64)[owner[partly][of]]
-        return by_bucket(ids, whole[at], np.empty((len(at), 0), np.uint8), buckets)
+        string = whole[at].view(np.int64)
+        return pd.DataFrame({"sample": string, "text": string, "id": part["id"].to_numpy(np.int64)[owner[partly][of]]})
 
     def cut(part: pd.DataFrame, texts: list[bytes]) -> pd.DataFrame:
         owner, first, last, _, text, whole = stretches(texts)
@@ -175,13 +152,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             result.append((part["id"].iloc[i], b - a, spans, np.frombuffer(texts[i], np.uint8)[~own].tobytes()))
         return pd.DataFrame(result, columns=["id", "n_bytes", "spans", "kept"])
 
-    found = rows.mapInPandas(over_texts(scan), entries).groupBy("bucket").applyInPandas(settle_stretches, verdicts)
-    found = written(found, "stretches")
-    listed = lambda df, kind: df.where(F.col("kind") == kind).groupBy("id").agg(F.collect_list("keys").alias(kind))
-    partly = written(rows.join(listed(found, "partly"), "id"), "partly-repeated")
-    suffixes = partly.mapInPandas(over_texts(look_closer), entries).groupBy("bucket").applyInPandas(settle_suffixes, verdicts)
+    found = written(settled(rows.mapInPandas(over_texts(scan), entries)), "stretches")
+    listed = found.where("kind = 'partly'").groupBy("id").agg(F.collect_list("key").alias("partly"))
+    partly = written(rows.join(listed, "id"), "partly-repeated")
+    suffixes = settled(partly.mapInPandas(over_texts(look_closer), entries)).withColumn("kind", F.lit("suffix"))
     everything = found.unionByName(written(suffixes, "suffixes"))
-    kinds = [F.collect_list(F.when(F.col("kind") == k, F.col("keys"))).alias(k) for k in ("covered", "partly", "suffix")]
+    kinds = [F.collect_list(F.when(F.col("kind") == k, F.col("key"))).alias(k) for k in ("covered", "partly", "suffix")]
     judged = rows.join(everything.groupBy("id").agg(*kinds), "id", "left")
     schema = "id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
     return judged.mapInPandas(over_texts(cut), schema).withColumnRenamed("id", id_col)
