@@ -51,6 +51,36 @@ def _compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
+def read_fields(messages: DataFrame) -> tuple[DataFrame, Column]:
+    """Add the nine trimmed fields of each ``message``, and say which check a message fails, if any.
+
+    ``shipped_at`` is when the line was sent on, or null if that is not known.
+    """
+    fields = F.split(F.col("message"), "[|]", -1)
+    trimmed = F.transform(fields, strip_ws)
+    df = _compute_once(
+        messages,
+        _nfields=F.size(fields),
+        **{name: F.get(trimmed, i) for i, name in enumerate(_RAW_FIELDS)},
+    )
+    latency = F.when(F.col("_latency").rlike(_DECIMAL), F.col("_latency").cast("double"))
+    df = _compute_once(df, latency=latency, event_time=parse_local_time(F.col("_event_time")))
+    latency_ok = F.col("latency").isNotNull() & ~F.isnan("latency") & (F.abs("latency") < F.lit(float("inf")))
+    skew = F.abs(
+        epoch_seconds_local(F.col("event_time")) * F.lit(1_000_000)
+        - (F.unix_micros(F.col("shipped_at")) + F.lit(config.LOCAL_UTC_OFFSET_HOURS * 3600 * 1_000_000))
+    )
+    time_ok = F.col("event_time").isNotNull() & (
+        F.col("shipped_at").isNull() | (skew <= F.lit(config.MAX_CLOCK_SKEW_SECONDS * 1_000_000))
+    )
+    fault = (
+        F.when(F.col("_nfields") != 9, "field_count")
+        .when(~latency_ok, "bad_latency")
+        .when(~time_ok, "bad_time")
+    )
+    return df, fault
+
+
 def classify_records(records: DataFrame) -> DataFrame:
     """Decode every record and name the first failing check in ``reason``.
 
@@ -77,31 +107,13 @@ def classify_records(records: DataFrame) -> DataFrame:
         message=message,
         shipped_at=shipped_at,
     )
-    fields = F.split(F.col("message"), "[|]", -1)
-    trimmed = F.transform(fields, strip_ws)
-    df = _compute_once(
-        df,
-        _nfields=F.size(fields),
-        **{name: F.get(trimmed, i) for i, name in enumerate(_RAW_FIELDS)},
-    )
-    latency = F.when(F.col("_latency").rlike(_DECIMAL), F.col("_latency").cast("double"))
-    df = _compute_once(df, latency=latency, event_time=parse_local_time(F.col("_event_time")))
-    latency_ok = F.col("latency").isNotNull() & ~F.isnan("latency") & (F.abs("latency") < F.lit(float("inf")))
-    skew = F.abs(
-        epoch_seconds_local(F.col("event_time")) * F.lit(1_000_000)
-        - (F.unix_micros(F.col("shipped_at")) + F.lit(config.LOCAL_UTC_OFFSET_HOURS * 3600 * 1_000_000))
-    )
-    time_ok = F.col("event_time").isNotNull() & (
-        F.col("shipped_at").isNull() | (skew <= F.lit(config.MAX_CLOCK_SKEW_SECONDS * 1_000_000))
-    )
+    df, line_fault = read_fields(df)
     reason = (
         F.when(F.col("_blank"), "blank")
         .when(~F.col("_object"), "bad_json")
         .when(F.col("topic").isNull(), "unknown_type")
         .when(F.col("message").isNull(), "no_message")
-        .when(F.col("_nfields") != 9, "field_count")
-        .when(~latency_ok, "bad_latency")
-        .when(~time_ok, "bad_time")
+        .otherwise(line_fault)
     )
     return df.select(
         *records.columns,

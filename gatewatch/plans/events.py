@@ -10,6 +10,7 @@ from __future__ import annotations
 
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +103,17 @@ def write_event_table(events: DataFrame, path: str) -> None:
     )
 
 
+def add_missing(rows: DataFrame, path: str, schema: str, *partitions: str) -> None:
+    """Append the rows whose bus position the table at ``path`` does not hold yet, so that a repeat adds nothing."""
+    try:
+        held = rows.sparkSession.read.schema(schema).parquet(path)
+        rows = rows.join(held.select(*POSITION), POSITION, "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows.write.mode("append").partitionBy(*partitions).parquet(path)
+
+
 REJECTED_SCHEMA = "kafka_topic string, kafka_partition int, kafka_offset bigint, value string, reason string"
 
 

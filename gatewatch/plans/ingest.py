@@ -12,8 +12,17 @@ from gatewatch import config
 from gatewatch.operators import audits as A
 from gatewatch.operators import ingest as I
 from gatewatch.operators.enrich import allowlisted_ips
-from gatewatch.plans.events import EVENT_COLUMNS, EventStore
-from gatewatch.session import scratch_path
+from gatewatch.operators.files import as_bus_records, classify_lines, file_lines
+from gatewatch.plans.events import (
+    EVENT_COLUMNS,
+    EVENT_TABLE_SCHEMA,
+    REJECTED_SCHEMA,
+    EventStore,
+    add_missing,
+    events_from_classified,
+    rejected_from_classified,
+)
+from gatewatch.session import scratch_path, written
 from gatewatch.sources import logs
 from gatewatch.sources.logs import POSITION
 from gatewatch.sources.tables import Tables
@@ -118,3 +127,22 @@ def event_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     tables = Tables(spark, tables_dir)
     out = out_dir or scratch_path(spark, "event-table")
     return EventStore.events(tables, out).select(*EVENT_COLUMNS)
+
+
+def import_files(files: DataFrame, catalog: DataFrame, allowlist: DataFrame, path: str) -> DataFrame:
+    """Add the lines of plain log files to the event table and quarantine under ``path``, and return all accepted lines.
+
+    ``path`` is a folder written by the bus ingest, or a new one. Importing again, or a longer copy later, adds only new lines.
+    """
+    classified = written(classify_lines(file_lines(files)), "file-lines")
+    records = as_bus_records(classified)
+    add_missing(events_from_classified(records, catalog, allowlist), f"{path}/events", EVENT_TABLE_SCHEMA, "topic", "event_day")
+    add_missing(rejected_from_classified(records), f"{path}/rejected", REJECTED_SCHEMA, "reason")
+    accepted = classified.where(F.col("reason").isNull())
+    return accepted.select("file_id", "position", "topic", *I.EVENT_FIELDS, F.col("message").alias("raw"))
+
+
+def import_log_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take in the log files collected from servers that do not feed the message bus."""
+    tables = Tables(spark, tables_dir)
+    return import_files(tables.log_files, tables.api_catalog, tables.allowlist, out_dir or scratch_path(spark, "file-import"))

@@ -36,6 +36,7 @@ SCHEMAS = {
     "callback_targets": "kind string, endpoint string, discovered boolean",
     "feature_lines": "hour string, minute string, line string",
     "login_history": "login_id bigint, login_time timestamp, uid string, udid string, ip string, status string",
+    "log_files": "file_id bigint, copied_at timestamp, type string, path string, content string",
 }
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("log_records", "ip_features_5m", "device_pool", "batch_progress", "api_catalog", "allowlist",
-          "detection_rules", "callback_targets", "feature_lines", "login_history")
+          "detection_rules", "callback_targets", "feature_lines", "login_history", "log_files")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
