@@ -18,6 +18,8 @@ from gatewatch.config import ScreenPolicy
 from gatewatch.functions.columns import clock_digits
 from gatewatch.operators import anomaly as M
 from gatewatch.operators import forest as IF
+from gatewatch.operators.outputs import report_posts
+from gatewatch.plans.events import add_missing
 from gatewatch.plans.profiles import ip_features as ip_features_from_logs
 from gatewatch.session import cut_lineage, scratch_path
 from gatewatch.sources import features as S
@@ -183,9 +185,25 @@ def anomaly_report(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return report
 
 
+POST_KEY = ["endpoint", "start", "ip"]
+POST_SCHEMA = "endpoint string, ip string, record string, start timestamp_ntz"
+
+
+def post_report(report: DataFrame, targets: DataFrame, path: str) -> None:
+    """Add a post of each record for every operations target to the table at ``path``, but none for a window and IP posted before."""
+    posts = report_posts(report, targets).dropDuplicates(POST_KEY)
+    add_missing(posts, path, POST_SCHEMA, POST_KEY, ["start"])
+
+
 def anomaly_detection(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole anomaly job over the stored features: screen, score, confirm and publish the report."""
-    return anomaly_report(spark, tables_dir, out_dir)
+    """The whole anomaly job over the stored features: screen, score, confirm, archive the report and post it.
+
+    Posts are kept under ``<out_dir>/outbox``. A rerun posts only windows and IPs that were not posted before.
+    """
+    out = out_dir or scratch_path(spark, "anomaly-detection")
+    report = anomaly_report(spark, tables_dir, f"{out}/report")
+    post_report(report, Tables(spark, tables_dir).callback_targets, f"{out}/outbox")
+    return report
 
 
 def log_distance_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,11 +103,11 @@ def write_event_table(events: DataFrame, path: str) -> None:
     )
 
 
-def add_missing(rows: DataFrame, path: str, schema: str, *partitions: str) -> None:
-    """Append the rows whose bus position the table at ``path`` does not hold yet, so that a repeat adds nothing."""
+def add_missing(rows: DataFrame, path: str, schema: str, key: list[str], partitions: list[str]) -> None:
+    """Append the rows whose key the table at ``path`` does not hold yet, so that a repeat adds nothing."""
     try:
         held = rows.sparkSession.read.schema(schema).parquet(path)
-        rows = rows.join(held.select(*POSITION), POSITION, "left_anti")
+        rows = rows.join(held.select(*key), key, "left_anti")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

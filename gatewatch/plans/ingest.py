@@ -136,8 +136,9 @@ def import_files(files: DataFrame, catalog: DataFrame, allowlist: DataFrame, pat
     """
     classified = written(classify_lines(file_lines(files)), "file-lines")
     records = as_bus_records(classified)
-    add_missing(events_from_classified(records, catalog, allowlist), f"{path}/events", EVENT_TABLE_SCHEMA, "topic", "event_day")
-    add_missing(rejected_from_classified(records), f"{path}/rejected", REJECTED_SCHEMA, "reason")
+    add_missing(events_from_classified(records, catalog, allowlist), f"{path}/events", EVENT_TABLE_SCHEMA, POSITION,
+                ["topic", "event_day"])
+    add_missing(rejected_from_classified(records), f"{path}/rejected", REJECTED_SCHEMA, POSITION, ["reason"])
     accepted = classified.where(F.col("reason").isNull())
     return accepted.select("file_id", "position", "topic", *I.EVENT_FIELDS, F.col("message").alias("raw"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import DATA_DIR
 from gatewatch.operators import monitoring as H
 from gatewatch.operators import outputs as O
-from gatewatch.plans import incidents
+from gatewatch.plans import anomaly, incidents
 
 INC_SCHEMA = "topic string, window_seconds int, window_start timestamp_ntz, ip string, action string, rule string, site string, reason string"
 T0 = dt.datetime(2026, 3, 1, 23, 30)
@@ -56,6 +56,28 @@ def test_evidence_keys_pad_to_the_line_count(spark):
         assert len(keys) == n
 
 
+def test_lines_are_numbered_by_time_then_text_across_servers(spark):
+    servers = ["10.0.0.1", "10.0.0.10", "10.0.0.2", " 10.0.0.1", ""]
+    lines = [(i % 2, f"{servers[i % 5]}|9.9.9.9|line{i * 7 % 23}", i) for i in range(120)]
+    rows = [("gateway_access", "9.9.9.9", T0 + dt.timedelta(seconds=s), raw, "gateway_access", 0, i) for s, raw, i in lines]
+    events = spark.createDataFrame(rows, _lines(spark, 1).schema)
+    inc = _incidents(spark, ["block"]).withColumn("ip", F.lit("9.9.9.9"))
+    found = sorted((r.row_key, r.raw) for r in O.incident_evidence(events, inc, (30,)).collect())
+    assert [raw for _, raw in found] == [raw for _, raw, _ in sorted(lines)]
+    assert [int(key.split(":")[2]) for key, _ in found] == list(range(120))
+
+
+def test_a_rerun_posts_only_new_suspects(spark, tmp_path):
+    path = str(tmp_path / "outbox")
+    targets = spark.createDataFrame([*TARGETS, ("ops", "o2", False), ("ops", "o2", False)], "kind string, endpoint string, discovered boolean")
+    rows = [(T0, "1.1.1.1", "{}"), (T0, "1.1.1.2", "{}"), (T0 + dt.timedelta(minutes=5), "1.1.1.1", "{}")]
+    for known in (1, 1, 3, 2):
+        report = spark.createDataFrame(rows[:known], "start timestamp_ntz, ip string, record string")
+        anomaly.post_report(report, targets, path)
+    posts = spark.read.parquet(path).select("endpoint", "start", "ip").collect()
+    assert sorted(map(tuple, posts)) == sorted((e, start, ip) for e in ("o1", "o2") for start, ip, _ in rows)
+
+
 def _progress(spark, delays):
     rows = [("detect_fast@b", "run1", i, 2, T0, T0, T0 + dt.timedelta(seconds=i), 1, 5, d) for i, d in enumerate(delays)]
     return spark.createDataFrame(
