@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
 from gatewatch.llm import phrases
 
@@ -71,3 +72,12 @@ def test_long_runs_are_cut_at_breaks():
 def test_packed_numbers_come_back():
     for numbers in ([], [0], [0, 255, 5], [0, 256], [3, 2**40]):
         assert phrases.unpacked(phrases.packed(np.array(numbers, np.int64))).tolist() == numbers
+
+
+def test_pairs_of_one_chunk_are_ranked_from_plain_rows():
+    chunk = pd.DataFrame({"chunk": [7], "symbols": [phrases.packed(np.array([0, 4, 9, 4, 9, 2, 0, 9, 4]))]})
+    known = pd.DataFrame({"left": [9, 4], "right": [4, 9], "id": [2, 1]})
+    row = phrases.ranked_pairs(chunk, known).iloc[0]
+    assert row.chunk == 7 and phrases.unpacked(row.symbols).tolist() == [0, 1, 2, 1, 0, 0, 0, 2]
+    assert list(zip(row.left, row.right, row.n)) == [(1, 2, 1), (2, 1, 1)]
+    assert phrases.ranked_pairs(chunk, known[:0]).empty
