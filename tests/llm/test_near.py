@@ -1,5 +1,7 @@
 """DartMinHash signatures and near-duplicate classes against brute force."""
 
+import tracemalloc
+
 import numpy as np
 
 from gatewatch.llm import near
@@ -55,3 +57,14 @@ def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {**dict.fromkeys(range(10, 61), 10), **dict.fromkeys(range(100, 140), 100)}
+
+
+def test_signatures_of_many_texts_need_little_memory_at_once():
+    texts = [" ".join(f"w{i * j % 9973}" for j in range(400)) for i in range(1, 3000)]  # made up for the test
+    tracemalloc.start()
+    for _, run in near.in_batches(texts):
+        owner, element = near.shingles(run)
+        near.dart_signatures(owner, element, np.ones(len(owner)), len(run), 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
